@@ -49,3 +49,25 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], carry: list[s
     out = (inside.join(edge, [*keys, "_b"], "left")
            .withColumn("_p", F.coalesce("_prev", "_edge")))
     return out.select(*df.columns, *[F.col("_p")[c].alias(prefix + c) for c in carry])
+
+
+def running_last(df: DataFrame, keys: list[str], order: list[str], value: Column, bucket: Column,
+                 name: str) -> DataFrame:
+    """Add ``name``: the greatest non-null ``value`` over the rows of the key up to and
+    including this one in ``order``.
+
+    ``value`` should grow with ``order`` (a struct led by the order columns),
+    so the greatest is the latest. Inside a bucket a running window gives it;
+    earlier buckets contribute through one row per (key, bucket).
+    """
+    b = df.withColumn("_b", bucket).withColumn("_val", value)
+    inside = F.max("_val").over(Window.partitionBy(*keys, "_b").orderBy(*order)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_bucket = b.groupBy(*keys, "_b").agg(F.max("_val").alias("_bl"))
+    carry = per_bucket.select(
+        *keys, "_b",
+        F.max("_bl").over(Window.partitionBy(*keys).orderBy("_b")
+                          .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    return (b.withColumn("_inside", inside).join(carry, [*keys, "_b"])
+            .withColumn(name, F.coalesce("_inside", "_carry"))
+            .drop("_b", "_val", "_inside", "_carry"))

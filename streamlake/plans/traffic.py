@@ -16,12 +16,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlake import session
 from streamlake.functions.timecols import utc_date
+from streamlake.functions import geo
+from streamlake.functions.timecols import bucket
+from streamlake.operators import components as C
 from streamlake.operators import decode, lateness, registry as reg, routing, sightings, windows
+from streamlake.operators.ordering import running_last
 from streamlake.schemas import ALERT_COLUMNS, READ_COLUMNS
 from streamlake.sources import lake
 from streamlake.sources.tables import distinct_reads, read_table
@@ -300,3 +304,155 @@ def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     from streamlake.operators.retention import retain
     feed = _feed(spark, data_dir)
     return retain(spark, feed, f"{session.job_dir(spark, 'log_retention')}/camera-events-raw")
+
+
+# Reports over the traffic job's stages --------------------------------------------------
+
+# Relative error of distinct-count sketches: well inside a 5% target.
+DISTINCT_RSD = 0.01
+# Rank accuracy of quantile sketches: rank error at most n / 10,000.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located reads and approximate distinct plates per segment and UTC hour."""
+    return (snapshot_stages(spark, data_dir).located
+            .groupBy("road_segment_id", F.date_trunc("hour", "event_time").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("reads"),
+                 F.approx_count_distinct("plate_text", DISTINCT_RSD).alias("approx_plates")))
+
+
+def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 95th and 99th percentile arrival delay per camera, in seconds."""
+    reads, _ = inputs(spark, data_dir)
+    lag = geo.elapsed_seconds(F.col("event_time"), F.col("arrival_time"))
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
+    return (distinct_reads(reads).groupBy("camera_id")
+            .agg(F.count(F.lit(1)).alias("reads"), q.alias("_q"))
+            .select("camera_id", "reads", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])]))
+
+
+def camera_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and UTC hour of event time: reads, low-confidence, plate-less and late reads."""
+    reads, _ = inputs(spark, data_dir)
+    marked = lateness.with_watermark(distinct_reads(reads))
+    low = F.coalesce(F.col("confidence") < F.lit(routing.MIN_CONFIDENCE), F.lit(True))
+    no_plate = F.coalesce(F.col("plate_text") == F.lit(""), F.lit(True))
+    return (marked.groupBy("camera_id", F.date_trunc("hour", "event_time").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("reads"), F.count_if(low).alias("low_confidence"),
+                 F.count_if(no_plate).alias("no_plate"), F.count_if(lateness.is_late(marked)).alias("late")))
+
+
+def plate_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plate's last located sighting, unless older than the state lifetime at the end of input."""
+    located = snapshot_stages(spark, data_dir).located
+    last = located.groupBy("plate_text").agg(
+        F.max(F.struct("event_time", "read_id", "camera_id", "latitude", "longitude")).alias("_l"))
+    end = located.agg(F.unix_micros(F.max("event_time")).alias("t")).first()["t"]
+    if end is None:
+        end = 0
+    bound = F.timestamp_micros(F.lit(end - sightings.STATE_TTL_SECONDS * 1_000_000))
+    return last.where(F.col("_l.event_time") > bound).select(
+        "plate_text", F.col("_l.camera_id").alias("last_camera_id"),
+        F.col("_l.event_time").alias("last_event_time"), F.col("_l.latitude").alias("last_latitude"),
+        F.col("_l.longitude").alias("last_longitude"))
+
+
+def trips(previous: DataFrame, gap_seconds: int = sightings.STATE_TTL_SECONDS,
+          bucket_seconds: int = sightings.PLATE_BUCKET_SECONDS) -> DataFrame:
+    """Split each plate's sightings into trips at gaps of ``gap_seconds`` or more."""
+    g = sightings.with_gap(previous)
+    start = F.col("prev_read_id").isNull() | (F.col("gap_seconds") >= F.lit(float(gap_seconds)))
+    marked = running_last(g, ["plate_text"], ["event_time", "read_id"],
+                          F.when(start, F.struct("event_time", "read_id", "camera_id")),
+                          bucket(F.col("event_time"), bucket_seconds), "_trip")
+    order = F.struct("event_time", "read_id")
+    return (marked.groupBy("plate_text", F.col("_trip.event_time").alias("trip_start"))
+            .agg(F.max("event_time").alias("trip_end"),
+                 F.first("_trip.camera_id").alias("first_camera_id"),
+                 F.max_by("camera_id", order).alias("last_camera_id"),
+                 F.count(F.lit(1)).alias("reads"),
+                 F.count_distinct("camera_id").alias("distinct_cameras")))
+
+
+def plate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per plate: runs of located sightings less than two hours apart."""
+    return trips(snapshot_stages(spark, data_dir).previous)
+
+
+def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of at least two reads per (first camera, last camera)."""
+    t = plate_trips(spark, data_dir).where(F.col("reads") >= 2)
+    return t.groupBy("first_camera_id", "last_camera_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("plate_text").alias("plates"))
+
+
+def kept_passages(st: Stages) -> DataFrame:
+    """Plausible speeds with the previous sighting's camera and the elapsed seconds."""
+    return sightings.plausible(st.pair_speeds(keep_prev=True))
+
+
+def segment_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages, mean seconds and mean speed per ordered camera pair."""
+    p = kept_passages(snapshot_stages(spark, data_dir))
+    return p.groupBy(F.col("prev_camera_id").alias("from_camera"), F.col("camera_id").alias("to_camera")).agg(
+        F.count(F.lit(1)).alias("passages"), F.avg("gap_seconds").alias("avg_seconds"),
+        F.avg("speed_mph").alias("avg_speed_mph"))
+
+
+def camera_transit_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cameras grouped into networks linked by direct passages; component is the smallest id."""
+    p = kept_passages(snapshot_stages(spark, data_dir))
+    edges = p.select(F.col("prev_camera_id").alias("src"), F.col("camera_id").alias("dst")).distinct()
+    labels = C.components(spark, edges, session.job_dir(spark, "camera_transit_components"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("vertex").alias("camera_id"), "component", "component_size")
+
+
+def unknown_camera_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-lettered reads per unknown camera id, and whether the changelog names it."""
+    st = snapshot_stages(spark, data_dir)
+    changed = read_table(spark, data_dir, "registry_changes").select("camera_id").distinct() \
+        .withColumn("in_changes", F.lit(True))
+    report = st.unknown.groupBy("camera_id").agg(
+        F.count(F.lit(1)).alias("reads"), F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"))
+    return (report.join(reg.sized_broadcast(changed), "camera_id", "left")
+            .select("camera_id", "reads", "first_seen", "last_seen",
+                    F.coalesce("in_changes", F.lit(False)).alias("in_changes")))
+
+
+# The camera registry ------------------------------------------------------------------
+
+def _registry_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    session.prepare(spark)
+    return read_table(spark, data_dir, "camera_registry"), read_table(spark, data_dir, "registry_changes")
+
+
+def registry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot from the changelog: latest change per camera, deleted cameras absent."""
+    _, changes = _registry_inputs(spark, data_dir)
+    return reg.compact(changes).select("camera_id", *reg.LOCATION, "seq", "changed_at")
+
+
+def registry_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot with the changelog upserted, written as the new registry table."""
+    registry, changes = _registry_inputs(spark, data_dir)
+    path = f"{session.job_dir(spark, 'registry_snapshot_merge')}/camera-registry"
+    reg.merge_snapshot(registry, changes).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of every camera state between registry refreshes."""
+    registry, changes = _registry_inputs(spark, data_dir)
+    return reg.history(registry, changes)
+
+
+def registry_refresh_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated reads located by the registry in force at each read's time."""
+    reads, registry = inputs(spark, data_dir)
+    changes = read_table(spark, data_dir, "registry_changes")
+    st = stages(reads, None, locate=as_of_locator(registry, changes))
+    return st.located
