@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """One landed table as a stream of its files, with its declared schema.
+
+    A table is a folder of Parquet files that grows as files land; a table
+    landed as a single file is streamed by selecting that file in its folder.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def distinct_reads(reads: DataFrame) -> DataFrame:
     """One row per ``read_id``: landed copies of a read are identical rows."""
     return reads.dropDuplicates(["read_id"])

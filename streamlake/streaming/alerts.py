@@ -28,8 +28,8 @@ from streamlake import session
 from streamlake.functions.timecols import bucket
 from streamlake.operators import windows as W
 from streamlake.plans.traffic import alert_records
-from streamlake.schemas import ALERT_COLUMNS, SPEED_LOG
-from streamlake.sources.tables import table_path
+from streamlake.schemas import ALERT_COLUMNS
+from streamlake.sources.tables import read_table_stream
 from streamlake.sources.topics import Topic
 from streamlake.streaming.feed import run_available
 
@@ -37,14 +37,6 @@ BATCH_COL = "batch_id"
 STEP_COL = "_step"
 
 
-def speed_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Speed measurements landing as Parquet files under ``path``."""
-    reader = spark.readStream.schema(SPEED_LOG)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
 class WindowRecompute:
     """``foreachBatch`` function keeping the alert table of a speed stream exact."""
 
@@ -116,6 +108,6 @@ def congestion_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     work = session.job_dir(spark, "congestion_alerts_stream")
     topic = Topic("iot.traffic.alerts", path=f"{work}/topics/iot.traffic.alerts")
-    job = detect(speed_stream(spark, table_path(data_dir, "speed_log")), f"{work}/state",
+    job = detect(read_table_stream(spark, data_dir, "speed_log"), f"{work}/state",
                  f"{work}/checkpoint", topic)
     return job.current_alerts(spark)
