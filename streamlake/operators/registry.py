@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlake.functions import geo
 from streamlake.functions.timecols import next_boundary
 
 # Largest registry or history table that is broadcast to the reads.
@@ -98,3 +99,22 @@ def lookup_as_of(reads: DataFrame, states: DataFrame) -> DataFrame:
             & (F.col("s.valid_from").isNull() | (F.col("s.valid_from") <= F.col("r.event_time")))
             & (F.col("s.valid_to").isNull() | (F.col("r.event_time") < F.col("s.valid_to"))))
     return r.join(s, cond, "inner").select("r.*", *[F.col(f"s.{c}") for c in LOCATION])
+
+
+def segment_pairs(registry: DataFrame) -> DataFrame:
+    """Every unordered pair of distinct located cameras on the same road segment,
+    with the great-circle miles between them (``camera_a < camera_b``).
+
+    The output is by nature quadratic in a segment's camera count; the pairs
+    come from an equi-join on the segment, so adaptive execution splits a
+    segment holding many cameras across tasks.
+    """
+    cams = usable(registry)
+    a = cams.select(F.col("road_segment_id"), F.col("camera_id").alias("camera_a"),
+                    F.col("latitude").alias("_lat_a"), F.col("longitude").alias("_lon_a"))
+    b = cams.select(F.col("road_segment_id"), F.col("camera_id").alias("camera_b"),
+                    F.col("latitude").alias("_lat_b"), F.col("longitude").alias("_lon_b"))
+    pairs = a.join(b, "road_segment_id").where(F.col("camera_a") < F.col("camera_b"))
+    return pairs.select("road_segment_id", "camera_a", "camera_b",
+                        geo.haversine_miles(F.col("_lat_a"), F.col("_lon_a"),
+                                            F.col("_lat_b"), F.col("_lon_b")).alias("miles"))

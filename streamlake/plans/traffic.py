@@ -444,6 +444,12 @@ def registry_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def camera_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles between every two located cameras on the same road segment, to check the geometry."""
+    registry, _ = _registry_inputs(spark, data_dir)
+    return reg.segment_pairs(registry)
+
+
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of every camera state between registry refreshes."""
     registry, changes = _registry_inputs(spark, data_dir)
