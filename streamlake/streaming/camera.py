@@ -1,0 +1,67 @@
+"""The traffic job over the raw camera topic as a checkpointed, restartable stream.
+
+Each micro-batch decodes its records and lands them under its batch id,
+overwriting on a retry, with malformed records written to the dead-letter
+output beside them. Spark's checkpoint records which input files each batch
+took, so a stopped query resumes after its last committed batch, and the
+landed records are the same whatever the micro-batch split.
+
+Once the available input is drained, the traffic job runs over everything
+landed so far. The lateness watermark, the 5-second deduplication and the
+per-plate pairing all depend on arrival order across the whole feed, so the
+job reads the landed records rather than one micro-batch; its alerts are
+those of the batch job over the same records, keyed by ``alert_id`` so a
+repeated publish of an alert is recognised downstream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamlake import session
+from streamlake.operators import decode
+from streamlake.plans.traffic import run_job
+from streamlake.sources.tables import distinct_records, read_table, read_table_stream
+from streamlake.streaming.feed import run_available
+
+BATCH_COL = "batch_id"
+
+
+class FeedLanding:
+    """``foreachBatch`` function landing one micro-batch of decoded camera records."""
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = f"{self.out_dir}/decoded/{BATCH_COL}={batch_id}"
+        decode.decode_camera_records(batch).write.mode("overwrite").parquet(path)
+        (spark.read.parquet(path).where(F.col("status") == "malformed")
+         .write.mode("overwrite").parquet(f"{self.out_dir}/dead-letters/malformed/{BATCH_COL}={batch_id}"))
+
+    def landed(self, spark: SparkSession) -> DataFrame:
+        """Every record landed so far, once per ``(partition, offset)``."""
+        return distinct_records(spark.read.parquet(f"{self.out_dir}/decoded").drop(BATCH_COL))
+
+
+def land_feed(records: DataFrame, out_dir: str, checkpoint: str) -> FeedLanding:
+    """Decode and land a stream of raw camera records until its available input is drained."""
+    landing = FeedLanding(out_dir)
+    run_available(records.writeStream.foreachBatch(landing).option("checkpointLocation", checkpoint))
+    return landing
+
+
+def detect_landed(spark: SparkSession, landing: FeedLanding, registry: DataFrame) -> DataFrame:
+    """The traffic job's alerts over every record landed so far."""
+    decoded = landing.landed(spark)
+    return run_job(spark, decode.feed_reads(decoded), registry, session.job_dir(spark, "traffic_alerts_stream")).alerts
+
+
+def traffic_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic job as a checkpointed stream over the raw camera topic; its alerts."""
+    session.prepare(spark)
+    work = session.job_dir(spark, "traffic_alerts_stream")
+    landing = land_feed(read_table_stream(spark, data_dir, "camera_feed"), f"{work}/landed", f"{work}/checkpoint")
+    return detect_landed(spark, landing, read_table(spark, data_dir, "camera_registry"))

@@ -58,11 +58,17 @@ def spark_rows(df) -> list[tuple]:
     return rows([tuple(r) for r in df.collect()])
 
 
-def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, data_dir: str, frames: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over views of the tables in ``data_dir``; ``frames`` replaces tables by pandas frames."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    frames = frames or {}
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        if t in frames:
+            con.register(f"{t}_frame", frames[t])
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM {t}_frame")
+        else:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rows(rel.fetchall())
 
