@@ -93,3 +93,29 @@ def segment_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("speeds"), q.alias("_q"))
             .select("road_segment_id", "hour_start", "speeds",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p85")))
+
+
+# Session setting naming the alert service's HTTP endpoint.
+ALERT_ENDPOINT_CONF = "streamlake.alerts.endpoint"
+
+
+def alert_http_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post each congestion alert to the alert service, retrying three times with
+    exponential backoff; undelivered alerts go to the dead-letter output.
+
+    The endpoint comes from the session setting ``streamlake.alerts.endpoint``;
+    without it every alert is dead-lettered unattempted. Returns one outcome
+    row per alert, as written.
+    """
+    from streamlake.operators import delivery
+    from streamlake.plans.traffic import json_value
+    records = congestion_alerts(spark, data_dir).select(
+        "alert_id", F.col("road_segment_id").alias("key"), json_value(ALERT_COLUMNS).alias("value"))
+    endpoint = spark.conf.get(ALERT_ENDPOINT_CONF, None)
+    outcomes = (delivery.deliver(records, delivery.http_post(endpoint)) if endpoint
+                else delivery.undeliverable(records, "no alert endpoint configured"))
+    work = session.job_dir(spark, "alert_http_delivery")
+    outcomes.write.parquet(f"{work}/outcomes")
+    written = spark.read.parquet(f"{work}/outcomes")
+    written.where(F.col("status") == "dead_letter").write.parquet(f"{work}/dead-letters/alerts")
+    return written
