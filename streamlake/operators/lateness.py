@@ -24,20 +24,24 @@ ARRIVAL_BUCKET_SECONDS = 60
 
 def with_watermark(reads: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                    bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
-    """Add ``watermark``; NULL for the first read in arrival order ``(arrival_time, read_id)``."""
-    b = reads.withColumn("_ab", bucket(F.col("arrival_time"), bucket_seconds))
-    maxima = b.groupBy("_ab").agg(F.max("event_time").alias("_bmax"))
-    earlier = maxima.select(
-        "_ab",
-        F.max("_bmax").over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_earlier"))
-    inside = F.max("event_time").over(
-        Window.partitionBy("_ab").orderBy("arrival_time", "read_id")
-        .rowsBetween(Window.unboundedPreceding, -1))
+    """Add ``watermark``; NULL for the first read in arrival order ``(arrival_time, read_id)``.
+
+    The reads are shuffled once, by arrival bucket: the running maximum inside
+    a bucket and the bucket's own maximum are windows over that one shuffle,
+    and the per-bucket table built from it is broadcast back.
+    """
+    by_bucket = Window.partitionBy("_ab")
+    b = (reads.withColumn("_ab", bucket(F.col("arrival_time"), bucket_seconds))
+         .withColumn("_inside", F.max("event_time").over(
+             by_bucket.orderBy("arrival_time", "read_id").rowsBetween(Window.unboundedPreceding, -1)))
+         .withColumn("_bmax", F.max("event_time").over(by_bucket)))
+    earlier = (b.select("_ab", "_bmax").distinct()
+               .select("_ab", F.max("_bmax").over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1))
+                       .alias("_earlier")))
     seen = F.greatest(F.col("_earlier"), F.col("_inside"))
-    return (b.withColumn("_inside", inside).join(earlier, "_ab")
+    return (b.join(F.broadcast(earlier), "_ab")
             .withColumn("watermark", seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
-            .drop("_ab", "_earlier", "_inside"))
+            .drop("_ab", "_earlier", "_inside", "_bmax"))
 
 
 def is_late(watermarked: DataFrame):

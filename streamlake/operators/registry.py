@@ -89,8 +89,11 @@ def history(registry: DataFrame, changes: DataFrame, refresh_seconds: int = REFR
     return snapshot.unionByName(changed)
 
 
-def lookup_as_of(reads: DataFrame, states: DataFrame) -> DataFrame:
-    """Locate each read by the camera state in force at its ``event_time``."""
+def lookup_as_of(reads: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
+    """Locate each read by the camera state in force at its ``event_time``.
+
+    A camera's states have disjoint validity intervals, so a read matches at
+    most one; with ``how="left"`` unmatched reads keep NULL positions."""
     usable_states = states.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                                  & F.col("road_segment_id").isNotNull())
     s = sized_broadcast(usable_states).alias("s")
@@ -98,7 +101,7 @@ def lookup_as_of(reads: DataFrame, states: DataFrame) -> DataFrame:
     cond = ((F.col("r.camera_id") == F.col("s.camera_id"))
             & (F.col("s.valid_from").isNull() | (F.col("s.valid_from") <= F.col("r.event_time")))
             & (F.col("s.valid_to").isNull() | (F.col("r.event_time") < F.col("s.valid_to"))))
-    return r.join(s, cond, "inner").select("r.*", *[F.col(f"s.{c}") for c in LOCATION])
+    return r.join(s, cond, how).select("r.*", *[F.col(f"s.{c}") for c in LOCATION])
 
 
 def segment_pairs(registry: DataFrame) -> DataFrame:

@@ -33,11 +33,14 @@ def confident(reads: DataFrame, minimum: float = MIN_CONFIDENCE) -> DataFrame:
     return reads.where(F.col("confidence") >= F.lit(minimum))
 
 
-def first_in_bucket(reads: DataFrame, seconds: int = DEDUP_SECONDS) -> Column:
+def first_in_bucket(reads: DataFrame, seconds: int = DEDUP_SECONDS, among: Column | None = None) -> Column:
     """True for the read with the smallest ``(event_time, read_id)`` per plate,
-    camera and epoch-aligned ``seconds`` bucket."""
-    w = Window.partitionBy("plate_text", "camera_id", bucket(F.col("event_time"), seconds)) \
-        .orderBy("event_time", "read_id")
+    camera and epoch-aligned ``seconds`` bucket; with ``among``, only rows where
+    it holds compete, and the others form groups of their own."""
+    keys = [F.col("plate_text"), F.col("camera_id"), bucket(F.col("event_time"), seconds)]
+    if among is not None:
+        keys.insert(0, among)
+    w = Window.partitionBy(*keys).orderBy("event_time", "read_id")
     return F.row_number().over(w) == 1
 
 
@@ -52,32 +55,31 @@ def route_reads(reads: DataFrame, registry: DataFrame | None,
                 locate=None) -> DataFrame:
     """Distinct reads with ``watermark``, ``route`` and, for located reads, position and segment.
 
-    ``locate`` maps deduplicated reads to located reads with ``latitude,
-    longitude, road_segment_id``; the default is the snapshot lookup.
+    One pass over the reads: the watermark, then the first three routes as a
+    projection, the duplicate route from one window whose groups keep the
+    still-unrouted reads apart, and the location from a left join of every
+    read. ``locate`` left-joins reads to ``latitude, longitude,
+    road_segment_id``; the default is the snapshot lookup.
     """
     marked = lateness.with_watermark(reads)
     route = (F.when(lateness.is_late(marked), "late")
              .when(F.coalesce(F.col("confidence") < F.lit(min_confidence), F.lit(True)), "low_confidence")
              .when(F.col("plate_text").isNull(), "no_plate"))
     staged = marked.withColumn("route", route)
-    passed = staged.where(F.col("route").isNull())
-    rejected = staged.where(F.col("route").isNotNull())
-    ranked = passed.withColumn("_first", first_in_bucket(passed, dedup_seconds))
-    dupes = ranked.where(~F.col("_first")).drop("_first").withColumn("route", F.lit("duplicate"))
-    kept = ranked.where(F.col("_first")).drop("_first")
+    open_ = F.col("route").isNull()
+    staged = staged.withColumn(
+        "route", F.when(open_ & ~first_in_bucket(staged, dedup_seconds, among=open_), "duplicate")
+        .otherwise(F.col("route")))
     if locate is None:
-        located = reg.lookup(kept, registry, "left")
+        located = reg.lookup(staged, registry, "left")
     else:
-        found = locate(kept).select("read_id", *reg.LOCATION)
-        located = kept.join(found, "read_id", "left")
-    located = located.withColumn(
-        "route", F.when(F.col("road_segment_id").isNull(), "unknown_camera").otherwise("located"))
-    cols = [*READ_COLUMNS, "watermark", "route"]
-    loc = [F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
-           F.lit(None).cast("string").alias("road_segment_id")]
-    return (rejected.select(*cols, *loc)
-            .unionByName(dupes.select(*cols, *loc))
-            .unionByName(located.select(*cols, *reg.LOCATION)))
+        located = locate(staged)
+    open_ = F.col("route").isNull()
+    found = F.col("road_segment_id").isNotNull()
+    return located.select(
+        *READ_COLUMNS, "watermark",
+        F.when(open_ & found, "located").when(open_, "unknown_camera").otherwise(F.col("route")).alias("route"),
+        *[F.when(open_ & found, F.col(c)).alias(c) for c in reg.LOCATION])
 
 
 def rejection_counts(routed: DataFrame, speeds: DataFrame, max_mph: float) -> DataFrame:

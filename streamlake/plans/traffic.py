@@ -101,7 +101,7 @@ def snapshot_stages(spark: SparkSession, data_dir: str) -> Stages:
 
 def as_of_locator(registry: DataFrame, changes: DataFrame):
     states = reg.history(registry, changes)
-    return lambda kept: reg.lookup_as_of(kept, states)
+    return lambda reads: reg.lookup_as_of(reads, states, "left")
 
 
 @dataclass

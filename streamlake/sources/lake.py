@@ -32,8 +32,12 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_col: str) -> DataFrame:
-    """Append rows whose ``keys`` are not stored yet, partitioned by ``partition_col``."""
-    todo = rows.dropDuplicates(keys)
+    """Append rows whose ``keys`` are not stored yet, partitioned by ``partition_col``.
+
+    Rows equal in ``keys`` must be copies of one row: they are stored once by
+    a hash ``distinct``.
+    """
+    todo = rows.distinct()
     existing = read_existing(spark, path)
     if existing is not None:
         todo = todo.join(existing.select(partition_col, *keys), [partition_col, *keys], "left_anti")

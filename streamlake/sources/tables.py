@@ -46,10 +46,15 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def distinct_reads(reads: DataFrame) -> DataFrame:
-    """One row per ``read_id``: landed copies of a read are identical rows."""
-    return reads.dropDuplicates(["read_id"])
+    """One row per ``read_id``.
+
+    Landed copies of a read are identical rows, so a hash ``distinct`` over
+    all columns (combined on the map side) gives one row per read without the
+    sort a keep-first deduplication needs.
+    """
+    return reads.distinct()
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``: a log record landed twice counts once."""
-    return records.dropDuplicates(["partition", "offset"])
+    """One row per ``(partition, offset)``: a log record landed twice is the same row."""
+    return records.distinct()
