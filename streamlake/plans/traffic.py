@@ -410,6 +410,30 @@ def camera_transit_components(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vertex").alias("camera_id"), "component", "component_size")
 
 
+# Shortest silence of a camera reported as an outage.
+MIN_READ_GAP_SECONDS = 600
+
+
+def camera_read_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = MIN_READ_GAP_SECONDS) -> DataFrame:
+    """Silences of at least ``min_gap_seconds`` between a camera's consecutive reads,
+    to find cameras that stopped sending.
+
+    Distinct reads per camera in ``(event_time, read_id)`` order; each pair of
+    consecutive reads that far apart is one row. A camera's reads are split
+    into hour buckets, so a busy camera is not sorted in one task.
+    """
+    from streamlake.operators.ordering import previous_row
+    reads, _ = inputs(spark, data_dir)
+    d = distinct_reads(reads).select("read_id", "camera_id", "event_time")
+    prev = previous_row(d, ["camera_id"], ["event_time", "read_id"], ["event_time"],
+                        bucket(F.col("event_time"), 3600))
+    gap = geo.elapsed_seconds(F.col("prev_event_time"), F.col("event_time"))
+    return (prev.withColumn("gap_seconds", gap)
+            .where(F.col("gap_seconds") >= F.lit(float(min_gap_seconds)))
+            .select("camera_id", F.col("prev_event_time").alias("gap_start"),
+                    F.col("event_time").alias("gap_end"), "gap_seconds"))
+
+
 def unknown_camera_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-lettered reads per unknown camera id, and whether the changelog names it."""
     st = snapshot_stages(spark, data_dir)
