@@ -47,7 +47,8 @@ def first_in_bucket(reads: DataFrame, seconds: int = DEDUP_SECONDS, among: Colum
 def tumbling_dedup(candidates: DataFrame, seconds: int = DEDUP_SECONDS) -> DataFrame:
     """Keep the first read per plate, camera and bucket (a top-1 per group that
     Spark limits on the map side before the shuffle)."""
-    return candidates.where(first_in_bucket(candidates, seconds))
+    return (candidates.withColumn("_first", first_in_bucket(candidates, seconds))
+            .where(F.col("_first")).drop("_first"))
 
 
 def route_reads(reads: DataFrame, registry: DataFrame | None,
