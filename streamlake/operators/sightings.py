@@ -3,8 +3,8 @@
 The batch form of per-plate state: the state is the plate's last located
 read, every located read replaces it, and a state older than the lifetime is
 gone. Consecutive reads come from ``previous_row``, which splits each plate
-into hour buckets so a plate seen all week (a fleet vehicle) is not sorted in
-one task.
+into 5-minute buckets so a plate seen all week (a fleet vehicle) is not sorted
+in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from streamlake.operators.ordering import previous_row
 
 STATE_TTL_SECONDS = 7200
 MAX_PLAUSIBLE_MPH = 200.0
-PLATE_BUCKET_SECONDS = 3600
+# Ordering buckets per plate: a plate seen very often (an unreadable-plate
+# placeholder, a fleet vehicle) is sorted five minutes at a time.
+PLATE_BUCKET_SECONDS = 300
 
 PREVIOUS = ["read_id", "camera_id", "event_time", "latitude", "longitude"]
 

@@ -420,13 +420,13 @@ def camera_read_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int =
 
     Distinct reads per camera in ``(event_time, read_id)`` order; each pair of
     consecutive reads that far apart is one row. A camera's reads are split
-    into hour buckets, so a busy camera is not sorted in one task.
+    into 5-minute buckets, so a busy camera is not sorted in one task.
     """
     from streamlake.operators.ordering import previous_row
     reads, _ = inputs(spark, data_dir)
     d = distinct_reads(reads).select("read_id", "camera_id", "event_time")
     prev = previous_row(d, ["camera_id"], ["event_time", "read_id"], ["event_time"],
-                        bucket(F.col("event_time"), 3600))
+                        bucket(F.col("event_time"), sightings.PLATE_BUCKET_SECONDS))
     gap = geo.elapsed_seconds(F.col("prev_event_time"), F.col("event_time"))
     return (prev.withColumn("gap_seconds", gap)
             .where(F.col("gap_seconds") >= F.lit(float(min_gap_seconds)))
