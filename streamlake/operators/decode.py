@@ -12,14 +12,33 @@ from streamlake.sources.tables import distinct_records
 
 # JSON string literals, to blank out before checking the text's shape.
 JSON_STRING = r'"(?:[^"\\]|\\.)*"'
-# One object, nesting up to four levels, with only JSON white space after it.
-SINGLE_OBJECT = (r"^[ \t\r\n]*\{(?:[^{}]|\{(?:[^{}]|\{(?:[^{}]|\{[^{}]*\})*\})*\})*\}[ \t\r\n]*$")
+# JSON white space around a value.
+JSON_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # An ISO-8601 instant with a Z or numeric offset and an optional fraction.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _single_object(value: Column) -> Column:
-    return F.regexp_replace(value, JSON_STRING, '""').rlike(SINGLE_OBJECT)
+    """True when the text is one object with only JSON white space around it.
+
+    With string literals blanked, the object's braces are all the text's braces;
+    it is the whole text when its opening brace is first, and the brace depth
+    first returns to zero at the text's last character. The depth scan runs only
+    for nested objects, so any nesting depth is judged.
+    """
+    text = F.regexp_replace(F.regexp_replace(value, JSON_STRING, '""'), JSON_SPACE, "")
+    braces = F.regexp_replace(text, r"[^{}]", "")
+    steps = F.transform(F.split(braces, ""), lambda c: F.when(c == "{", 1).otherwise(-1))
+    first_close = F.aggregate(
+        steps, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("seen"), F.lit(-1).alias("at")),
+        lambda acc, step: F.struct(
+            (acc["depth"] + step).alias("depth"),
+            (acc["seen"] + 1).alias("seen"),
+            F.when((acc["at"] < 0) & (acc["depth"] + step == 0), acc["seen"])
+            .otherwise(acc["at"]).alias("at")))["at"]
+    shaped = text.startswith("{") & text.endswith("}")
+    return shaped & (F.when(braces == "{}", True)
+                     .otherwise(first_close == F.length(braces) - 1))
 
 
 def decode_camera_records(records: DataFrame) -> DataFrame:

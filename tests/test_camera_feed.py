@@ -102,3 +102,28 @@ def test_backfill_gives_the_alerts_of_the_decoded_reads(spark, sf_small):
     assert got_df.columns == cols
     got = spark_rows(got_df)
     assert same(got, expected), diff(got, expected)
+
+
+def test_decode_judges_any_nesting_depth_and_trailing_text(spark):
+    from streamlake.operators.decode import decode_camera_records
+    # Made-up camera records: deep nesting, braces inside strings, and text after the object.
+    base = '"camera_id":"C1","event_time":"2024-01-01T00:00:00Z","plate_text":"P1","confidence":0.9'
+    deep = "{" + base + ',"x":' + '{"a":' * 7 + "1" + "}" * 7 + "}"
+    values = {
+        0: "{" + base + "}",
+        1: deep,
+        2: " \n" + deep + " \t",
+        3: "{" + base + ',"note":"}{ not a brace"}',
+        4: "{" + base + '} {"b":2}',
+        5: "{" + base + "} x",
+        6: "{" + base + "}]",
+        7: deep + "}",
+        8: "[{" + base + "}]",
+    }
+    rows = [(0, k, "P1", v, datetime(2024, 1, 1, tzinfo=timezone.utc)) for k, v in values.items()]
+    records = spark.createDataFrame(
+        rows, "partition int, offset long, key string, value string, timestamp timestamp")
+    got = {r.offset: r.status for r in decode_camera_records(records).collect()}
+    want = {k: ("ok" if decode_value(v) is not None else "malformed") for k, v in values.items()}
+    assert got == want
+    assert [k for k, s in sorted(got.items()) if s == "ok"] == [0, 1, 2, 3]
