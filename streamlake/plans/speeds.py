@@ -95,6 +95,38 @@ def segment_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p85")))
 
 
+# Hours between a segment hour and the hour it is compared with: the same hour a day earlier.
+TREND_LAG_HOURS = 24
+
+
+def hourly_speeds(speeds: DataFrame) -> DataFrame:
+    """Count and mean of speeds per segment and UTC hour."""
+    return (speeds.groupBy("road_segment_id", F.date_trunc("hour", "event_time").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("speeds"), F.avg("speed_mph").alias("avg_speed")))
+
+
+def speed_trend(speeds: DataFrame, lag_hours: int = TREND_LAG_HOURS) -> DataFrame:
+    """Each segment hour's mean speed against the same segment ``lag_hours`` earlier.
+
+    Both sides are the hourly aggregate (segments times hours, not speeds), so the
+    join shuffles pre-reduced rows; hours without an earlier hour keep NULLs.
+    """
+    hourly = hourly_speeds(speeds)
+    prior = hourly.select(
+        "road_segment_id",
+        (F.col("hour_start") + F.expr(f"INTERVAL {int(lag_hours)} HOURS")).alias("hour_start"),
+        F.col("speeds").alias("prior_speeds"), F.col("avg_speed").alias("prior_avg_speed"))
+    return (hourly.join(prior, ["road_segment_id", "hour_start"], "left")
+            .select("road_segment_id", "hour_start", "speeds", "avg_speed", "prior_speeds",
+                    "prior_avg_speed", (F.col("avg_speed") - F.col("prior_avg_speed")).alias("speed_change")))
+
+
+def segment_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and UTC hour, the mean speed against the same hour a day earlier,
+    to tell lasting slowdowns from single congestion alerts."""
+    return speed_trend(landed(spark, data_dir))
+
+
 # Session setting naming the alert service's HTTP endpoint.
 ALERT_ENDPOINT_CONF = "streamlake.alerts.endpoint"
 
