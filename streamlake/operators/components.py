@@ -12,11 +12,11 @@ and a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge between distinct vertices, each once."""
@@ -25,14 +25,14 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def components(spark: SparkSession, edges: DataFrame, work_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
     """``vertex, component`` for every vertex in an edge; component is the smallest vertex id."""
     e = undirected(edges)
     e.write.parquet(f"{work_dir}/edges")
     e = spark.read.parquet(f"{work_dir}/edges")
     labels = e.groupBy(F.col("src").alias("vertex")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label"))
-    for i in range(max_rounds):
+    for i in count():
         spread = (e.join(labels.withColumnRenamed("vertex", "dst").withColumnRenamed("label", "nl"), "dst")
                   .groupBy(F.col("src").alias("vertex")).agg(F.min("nl").alias("nl")))
         step = labels.join(spread, "vertex", "left").select(
@@ -48,4 +48,3 @@ def components(spark: SparkSession, edges: DataFrame, work_dir: str, max_rounds:
         labels = nxt
         if changed == 0:
             return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
