@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -127,7 +128,7 @@ def repeated_phrases(spark: SparkSession, docs: DataFrame, width: int = 13, shar
     sw.repeated_spans(known, word_hashes, width, GRAM, across=True).write.parquet(f"{work}/spans")
     repeated = spark.read.parquet(f"{work}/spans")
     by_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "count")).alias("spans"))
-    pieces = sw.span_texts(known, by_doc, cut_words, width, across=True)
+    pieces = sw.span_texts(docs, by_doc, cut_words, width)
     return sw.marks(repeated, sw.first_windows(pieces, shard_decider(width, shard_words), partitions))
 
 
@@ -135,17 +136,16 @@ def drop_repeated_phrases(spark: SparkSession, docs: DataFrame, width: int = 13,
                           shard_words: int = SHARD_WORDS) -> DataFrame:
     """One row per document: ``doc_id, kept`` (the remaining words, joined by a space), ``n_words, n_removed, kept_sha256``."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple] = []
-            for text, marks in zip(batch.column("text"), batch.column("marks").to_pylist()):
-                words = (text.as_py() or "").encode().split()
-                gone = sw.covered(len(words), width, marks)
-                kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g])
-                out.append((kept.decode(), len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
-            kept, n, removed, digest = zip(*out) if out else ([],) * 4
+        for batch in (part for whole in batches for part in sw.slices(whole)):
+            texts = [(t.as_py() or "").encode().split() for t in batch.column("text")]
+            bounds = np.cumsum([0, *map(len, texts)])
+            gone = sw.covered(bounds, width, batch.column("marks"))
+            removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[bounds])
+            kept = [b" ".join(compress(words, (~gone[at:at + len(words)]).tolist()) if lost else words)
+                    for words, at, lost in zip(texts, bounds, removed)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(n, pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(digest, pa.string())],
+                [batch.column("doc_id"), pa.array([k.decode() for k in kept], pa.string()), pa.array(np.diff(bounds), pa.int64()),
+                 pa.array(removed, pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
                 names=["doc_id", "kept", "n_words", "n_removed", "kept_sha256"])
 
     found = repeated_phrases(spark, docs, width, shard_words)

@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,46 +98,49 @@ def repeated_spans(docs: DataFrame, to_units: Callable, width: int, gram: int, a
     return found.withColumn("repeats", F.expr(repeats)).where("repeats").drop("repeats")
 
 
-def span_texts(docs: DataFrame, spans_by_doc: DataFrame, cut: Callable, width: int, across: bool) -> DataFrame:
+def flat(column: pa.ListArray, *fields: str) -> tuple[np.ndarray, list[pa.Array]]:
+    """A list column's limits, and the named fields of all its structs in a row."""
+    limits = column.offsets.to_numpy()
+    rows = column.values.slice(limits[0], limits[-1] - limits[0])
+    return limits - limits[0], [rows.field(f) for f in fields]
+
+
+def span_texts(docs: DataFrame, spans_by_doc: DataFrame, cut: Callable, width: int) -> DataFrame:
     """The text of every repeated span: ``hash, doc_id, start, count, piece``.
 
-    Copies met in one batch are dropped before the shuffle, since only the
-    earliest can hold a first window (``across``: all in the smallest document).
+    Copies of a smaller document's piece in the same batch are dropped before
+    the shuffle, since they can't hold a first window.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
-            size = 0
-            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
-                                           batch.column("spans").to_pylist()):
+            batch = batch.filter(batch.column("spans").is_valid()).sort_by("doc_id")
+            limits, found = flat(batch.column("spans"), "hash", "start", "count")
+            h, start, count = (f.to_numpy() for f in found)
+            ends = (start + count + width - 1).tolist()
+            starts = start.tolist()
+            holder: dict[bytes, int] = {}
+            pieces: list[bytes] = []
+            keep: list[int] = []
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for k, (doc_id, text) in enumerate(zip(ids.tolist(), batch.column("text"))):
                 get = cut(text.as_py())
-                for s in found:
-                    key = (s["hash"], get(s["start"], s["start"] + s["count"] + width - 1))
-                    here = (doc_id, s["start"], s["count"])
-                    held = best.get(key)
-                    if held is None:
-                        size += len(key[1])
-                        best[key] = [here]
-                    elif across and doc_id == held[0][0]:
-                        held.append(here)
-                    elif here < held[0]:
-                        best[key] = [here]
-                if size > 32_000_000:
-                    yield pieces_batch(best)
-                    best, size = {}, 0
-            yield pieces_batch(best)
-
-    return (docs.join(spans_by_doc, "doc_id").select("doc_id", "text", "spans")
-            .mapInArrow(emit, "hash long, doc_id long, start int, count int, piece binary"))
-
+                for i in range(limits[k], limits[k + 1]):
+                    piece = get(starts[i], ends[i])
+                    if holder.setdefault(piece, doc_id) == doc_id:
+                        pieces.append(piece)
+                        keep.append(i)
+            at = np.array(keep, dtype=np.int64)
+            owner = np.repeat(ids, np.diff(limits))
+            for lo in range(0, len(at), 50_000):
+                part = at[lo:lo + 50_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(h[part]), pa.array(owner[part], pa.int64()), pa.array(start[part]), pa.array(count[part]),
+                     pa.array(pieces[lo:lo + 50_000], pa.binary())],
+                    names=["hash", "doc_id", "start", "count", "piece"])
 
-def pieces_batch(best: dict) -> pa.RecordBatch:
-    rows = [(h, *at, piece) for (h, piece), held in best.items() for at in held]
-    h, doc, start, count, piece = zip(*rows) if rows else ([],) * 5
-    return pa.RecordBatch.from_arrays(
-        [pa.array(h, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
-         pa.array(count, pa.int32()), pa.array(piece, pa.binary())],
-        names=["hash", "doc_id", "start", "count", "piece"])
+    # a left join reads the documents as drop_repeats does, so both share one shuffle of them
+    return (docs.select("doc_id", "text").join(spans_by_doc, "doc_id", "left")
+            .mapInArrow(emit, "hash long, doc_id long, start int, count int, piece binary"))
 
 
 def first_windows(pieces: DataFrame, decide: Callable, partitions: int) -> DataFrame:
@@ -154,16 +158,30 @@ def marks(repeated: DataFrame, first: DataFrame) -> DataFrame:
     return both.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "first")).alias("marks"))
 
 
-def covered(length: int, width: int, found: list[dict] | None) -> np.ndarray:
-    """Which of a text's units lie in a window that repeats an earlier one."""
-    repeats = np.zeros(length + 1, dtype=np.int32)
-    found = found or []
-    for m in found:
-        if m["first"] is None:
-            repeats[m["start"]:m["start"] + m["count"]] = 1
-    for m in found:
-        if m["first"] is not None:
-            repeats[m["start"]:m["start"] + m["count"]][np.frombuffer(m["first"], np.uint8) == 1] = 0
-    total = np.concatenate(([0], np.cumsum(repeats[:length])))
-    at = np.arange(length)
-    return total[at + 1] > total[np.maximum(at - width + 1, 0)]
+def covered(bounds: np.ndarray, width: int, marks: pa.ListArray) -> np.ndarray:
+    """Which units of a row of texts, limited by ``bounds``, lie in a window that repeats an earlier one."""
+    limits, (start, count, first) = flat(marks, "start", "count", "first")
+    at = np.repeat(bounds[:-1], np.diff(limits)) + start.to_numpy()
+    count = count.to_numpy().astype(np.int64)
+    judged = first.is_valid().to_numpy(zero_copy_only=False)
+    total = int(bounds[-1])
+    edges = np.zeros(total + 1, dtype=np.int32)
+    np.add.at(edges, at[~judged], 1)
+    np.add.at(edges, (at + count)[~judged], -1)
+    repeats = np.cumsum(edges[:total]) > 0
+    flags = np.frombuffer(b"".join(first.drop_null().to_pylist()), np.uint8)
+    size = count[judged]
+    window = np.repeat(at[judged] - np.cumsum(size) + size, size) + np.arange(len(flags))
+    repeats[window[flags == 1]] = False
+    seen = np.concatenate((np.zeros(width, dtype=np.int32), np.cumsum(repeats, dtype=np.int32)))
+    return seen[width:] > seen[:total]
+
+
+def slices(batch: pa.RecordBatch, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    lo = 0
+    while lo < len(ends):
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + size)))
+        yield batch.slice(lo, hi - lo)
+        lo = hi

@@ -127,7 +127,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, width: int = 100, sha
     sw.repeated_spans(known, text_bytes, width, GRAM, across=False).write.parquet(f"{work}/spans")
     repeated = spark.read.parquet(f"{work}/spans")
     by_doc = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "count")).alias("spans"))
-    pieces = sw.span_texts(known, by_doc, cut_bytes, width, across=False)
+    pieces = sw.span_texts(docs, by_doc, cut_bytes, width)
     first = sw.first_windows(pieces, shard_decider(width, shard_bytes), partitions)
     return sw.marks(repeated, first)
 
@@ -136,18 +136,19 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, width: int = 100
                           shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per document: ``doc_id, kept`` (the remaining bytes), ``n_bytes, n_removed, n_spans, kept_sha256``."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple] = []
-            for text, marks in zip(batch.column("text"), batch.column("marks").to_pylist()):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                gone = sw.covered(len(data), width, marks)
-                kept = data[~gone].tobytes()
-                runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) > 0 and gone[0])
-                out.append((kept, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
-            kept, n, removed, runs, digest = zip(*out) if out else ([],) * 5
+        for batch in (part for whole in batches for part in sw.slices(whole)):
+            data, bounds = text_bytes(batch.column("text"))
+            data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
+            gone = sw.covered(bounds, width, batch.column("marks"))
+            kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])]
+            n = np.diff(bounds)
+            begins = gone & ~np.concatenate(([False], gone[:-1]))
+            begins[bounds[:-1][n > 0]] = gone[bounds[:-1][n > 0]]
+            runs = np.diff(np.concatenate(([0], np.cumsum(begins)))[bounds])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(n, pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digest, pa.string())],
+                [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(n),
+                 pa.array(n - np.array([len(k) for k in kept], dtype=np.int64)), pa.array(runs, pa.int64()),
+                 pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     found = repeated_strings(spark, docs, width, shard_bytes)
