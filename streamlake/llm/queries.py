@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamlake.llm import phrase_dedup, simhash, suffix_dedup
+from streamlake.llm import decontamination, line_dedup, phrase_dedup, pieces, simhash, suffix_dedup, toxicity
 from streamlake.session import prepare
 
 
@@ -28,3 +31,32 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's 3-word-shingle fingerprint and its group at 2 or fewer differing bits."""
     found = simhash.near_duplicates(spark, table(spark, data_dir, "documents"), shingle=3, radius=2)
     return found.select("doc_id", "fingerprint", "component_id")
+
+
+def repeated_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without runs of two or more lines that stand earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(spark, table(spark, data_dir, "documents"), min_lines=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labels of three quarters of the documents."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(spark, docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.with_scores(spark, docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, with up to one edit in twenty letters."""
+    return decontamination.find_leaks(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def piece_model() -> bytes:
+    return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back."""
+    docs, model = table(spark, data_dir, "documents"), piece_model()
+    return pieces.round_trips(spark, docs, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "same")
