@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlake.llm import decontamination, line_dedup, phrase_dedup, pieces, simhash, suffix_dedup, toxicity
+from streamlake.llm import (
+    decontamination, language_model, line_dedup, phrase_dedup, pieces, simhash, suffix_dedup, toxicity, vector_graph)
 from streamlake.session import prepare
 
 
@@ -60,3 +61,16 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     docs, model = table(spark, data_dir, "documents"), piece_model()
     return pieces.round_trips(spark, docs, model).select("doc_id", F.size("ids").alias("n_ids"), "ids", "same")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from six sevenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    found = language_model.score(spark, table(spark, data_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest rows of every hundredth embedding."""
+    rows = table(spark, data_dir, "embeddings")
+    return vector_graph.search(vector_graph.build(spark, rows, 10), rows.where("vec_id % 100 = 0"), 10)
