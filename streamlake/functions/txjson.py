@@ -45,13 +45,25 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def lenient_text(v: Column) -> Column:
-    """A JSON value as key text: string content, a number's or boolean's JSON text,
-    ``"null"`` for JSON null, and the empty string for objects and arrays."""
+def number_text(value: Column, names: list[str]) -> Column:
+    """The JSON text of the number that nested members ``names`` lead to, with all its digits."""
+    schema = "STRING"
+    for name in reversed(names):
+        schema = f"STRUCT<{name}: {schema}>"
+    found = F.from_json(value, schema)
+    for name in names:
+        found = found[name]
+    return found
+
+
+def lenient_text(v: Column, number: Column) -> Column:
+    """A JSON value as key text: string content, a boolean's JSON text, ``number`` for
+    a number, ``"null"`` for JSON null, and the empty string for objects and arrays."""
     k = kind(v)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(k == "VOID", F.lit("null"))
             .when(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(""))
+            .when(k.rlike(NUMBER_KIND), F.coalesce(number, as_text(v)))
             .otherwise(as_text(v)))
 
 

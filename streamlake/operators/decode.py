@@ -11,7 +11,8 @@ from streamlake.operators.ordering import positions
 from streamlake.sources.tables import distinct_records
 
 # JSON string literals, to blank out before checking the text's shape.
-JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+# Possessive, so that a long string takes no stack.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # JSON white space around a value.
 JSON_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # An ISO-8601 instant with a Z or numeric offset and an optional fraction.

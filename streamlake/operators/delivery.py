@@ -1,7 +1,7 @@
 """Delivering alert records to an HTTP endpoint with retries, then dead-lettering.
 
-Each task posts the alerts of its own partition, so delivery runs in parallel
-across the cluster and no alert passes through the driver. A record is tried
+Each task posts the alerts of its own partition, ``SENDERS`` at a time, so a slow
+or silent service holds up few of them, and no alert passes through the driver. A record is tried
 once and then up to ``retries`` more times, waiting ``base_delay * 2**i``
 seconds before retry ``i``; a record still failing after that is marked for
 the dead-letter output with its last error.
@@ -12,11 +12,13 @@ from __future__ import annotations
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 RETRIES = 3
+SENDERS = 16
 BASE_DELAY_SECONDS = 0.5
 TIMEOUT_SECONDS = 5.0
 
@@ -45,7 +47,7 @@ def deliver_one(send: Callable[[str, str], None], key: str, value: str, retries:
             send(key, value)
             return attempt + 1, "delivered", None
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
     return retries + 1, "dead_letter", error
 
 
@@ -53,13 +55,15 @@ def deliver(records: DataFrame, send: Callable[[str, str], None], retries: int =
             base_delay: float = BASE_DELAY_SECONDS, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Post every ``alert_id, key, value`` record; one outcome row per record."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            outcomes = [deliver_one(send, k, v, retries, base_delay, sleep) for k, v in zip(b["key"], b["value"])]
-            yield pd.DataFrame({
-                "alert_id": b["alert_id"], "key": b["key"], "value": b["value"],
-                "attempts": pd.Series([o[0] for o in outcomes], dtype="int32"),
-                "status": [o[1] for o in outcomes], "error": [o[2] for o in outcomes],
-            })
+        with ThreadPoolExecutor(SENDERS) as senders:
+            for b in batches:
+                outcomes = list(senders.map(
+                    lambda k, v: deliver_one(send, k, v, retries, base_delay, sleep), b["key"], b["value"]))
+                yield pd.DataFrame({
+                    "alert_id": b["alert_id"], "key": b["key"], "value": b["value"],
+                    "attempts": pd.Series([o[0] for o in outcomes], dtype="int32"),
+                    "status": [o[1] for o in outcomes], "error": [o[2] for o in outcomes],
+                })
     return records.select("alert_id", "key", "value").mapInPandas(run, DELIVERY_SCHEMA)
 
 

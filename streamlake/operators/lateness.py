@@ -19,29 +19,24 @@ from pyspark.sql import functions as F
 from streamlake.functions.timecols import bucket
 
 WATERMARK_DELAY_SECONDS = 30
-ARRIVAL_BUCKET_SECONDS = 60
+ARRIVAL_BUCKET_SECONDS = 10
 
 
 def with_watermark(reads: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                    bucket_seconds: int = ARRIVAL_BUCKET_SECONDS) -> DataFrame:
     """Add ``watermark``; NULL for the first read in arrival order ``(arrival_time, read_id)``.
 
-    The reads are shuffled once, by arrival bucket: the running maximum inside
-    a bucket and the bucket's own maximum are windows over that one shuffle,
-    and the per-bucket table built from it is broadcast back.
+    Bucket maxima combine before their shuffle, so only one row per bucket and
+    task moves for them; the reads themselves are shuffled once.
     """
-    by_bucket = Window.partitionBy("_ab")
-    b = (reads.withColumn("_ab", bucket(F.col("arrival_time"), bucket_seconds))
-         .withColumn("_inside", F.max("event_time").over(
-             by_bucket.orderBy("arrival_time", "read_id").rowsBetween(Window.unboundedPreceding, -1)))
-         .withColumn("_bmax", F.max("event_time").over(by_bucket)))
-    earlier = (b.select("_ab", "_bmax").distinct()
-               .select("_ab", F.max("_bmax").over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1))
-                       .alias("_earlier")))
+    b = reads.withColumn("_ab", bucket(F.col("arrival_time"), bucket_seconds))
+    inside = Window.partitionBy("_ab").orderBy("arrival_time", "read_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = b.groupBy("_ab").agg(F.max("event_time").alias("_bmax")).select(
+        "_ab", F.max("_bmax").over(Window.orderBy("_ab").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
     seen = F.greatest(F.col("_earlier"), F.col("_inside"))
-    return (b.join(F.broadcast(earlier), "_ab")
+    return (b.withColumn("_inside", F.max("event_time").over(inside)).join(earlier, "_ab")
             .withColumn("watermark", seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
-            .drop("_ab", "_earlier", "_inside", "_bmax"))
+            .drop("_ab", "_earlier", "_inside"))
 
 
 def is_late(watermarked: DataFrame):

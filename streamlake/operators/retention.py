@@ -1,11 +1,10 @@
 """Time-based retention of a landed log, applied by whole date partitions.
 
-Records are appended once each to a table partitioned by the UTC date of
-their append time. Reading the retained window filters on that partition
-column first, so days that lie wholly before the bound are pruned without
-being read; only the boundary day is filtered row by row. Stored files are
-never deleted here: dropping expired partitions from storage is left to the
-table's owner.
+Only records inside the retained window are written, once each, to a table
+partitioned by the UTC date of their append time. Days that expired since an
+earlier run are pruned without being read; only the boundary day is filtered
+row by row. Stored files are never deleted here: dropping expired partitions
+from storage is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -27,13 +26,11 @@ def retention_bound_micros(records: DataFrame, seconds: int = RETENTION_SECONDS)
 
 
 def retain(spark: SparkSession, records: DataFrame, path: str, seconds: int = RETENTION_SECONDS) -> DataFrame:
-    """Write each distinct record once under ``path`` by append date; return the retained ones."""
-    cols = records.columns
-    stored = lake.append_new(spark, distinct_records(records).withColumn(DATE_COL, F.to_date("timestamp")),
-                             path, ["partition", "offset"], DATE_COL)
-    bound = retention_bound_micros(stored, seconds)
-    if bound is None:
-        return stored.select(*cols)
-    bound_ts = F.timestamp_micros(F.lit(bound))
-    kept = stored.where(F.col(DATE_COL) >= F.to_date(bound_ts)).where(F.col("timestamp") >= bound_ts)
-    return kept.select(*cols)
+    """Write each distinct record inside the window once under ``path`` by append date; return the retained ones."""
+    dated = records.withColumn(DATE_COL, F.to_date("timestamp"))
+    stored = lake.read_existing(spark, path, dated.schema)
+    bounds = [retention_bound_micros(t, seconds) for t in (dated, stored) if t is not None]
+    bound = F.timestamp_micros(F.lit(max((b for b in bounds if b is not None), default=0)))
+    inside = (F.col(DATE_COL) >= F.to_date(bound)) & (F.col("timestamp") >= bound)
+    kept = lake.append_new(spark, distinct_records(dated.where(inside)), path, ["partition", "offset"], DATE_COL)
+    return kept.where(inside).select(*records.columns)

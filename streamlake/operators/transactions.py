@@ -39,7 +39,8 @@ def with_admission(messages: DataFrame, value_col: str = "value") -> DataFrame:
     outcome = admission_outcome(F.col("_v"))
     return (parsed.withColumn("outcome", outcome)
             .withColumn("key", F.when(F.col("outcome") == "admitted",
-                                      J.lenient_text(J.member(F.col("_v"), "$.x.hash"))))
+                                      J.lenient_text(J.member(F.col("_v"), "$.x.hash"),
+                                                     J.number_text(F.col(value_col), ["x", "hash"]))))
             .drop("_v"))
 
 

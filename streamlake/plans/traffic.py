@@ -89,6 +89,12 @@ def stages(reads: DataFrame, registry: DataFrame | None, locate=None) -> Stages:
     return Stages(routing.route_reads(distinct_reads(reads), registry, locate=locate))
 
 
+def camera_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed reads, each once."""
+    session.prepare(spark)
+    return distinct_reads(read_table(spark, data_dir, "camera_reads"))
+
+
 def inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     session.prepare(spark)
     return read_table(spark, data_dir, "camera_reads"), read_table(spark, data_dir, "camera_registry")
@@ -118,22 +124,27 @@ class JobOutputs:
 
 def run_job(spark: SparkSession, reads: DataFrame, registry: DataFrame | None, out_dir: str,
             locate=None) -> JobOutputs:
-    """Run the traffic job over ``reads`` and write all of its outputs under ``out_dir``."""
+    """Run the traffic job over ``reads`` and write all of its outputs under ``out_dir``.
+
+    Running it again over the same folder adds new raw reads, replaces the speeds
+    of the dates it covers, updates the alerts and publishes them again.
+    """
     session.prepare(spark)
     raw = lake.append_new(spark, reads.withColumn("event_date", utc_date(F.col("event_time"))),
                           f"{out_dir}/lake/raw/camera-events", ["read_id"], "event_date")
     st = stages(reads, registry, locate=locate)
-    st.routed.write.mode("errorifexists").parquet(f"{out_dir}/work/routed")
-    routed = Stages(spark.read.parquet(f"{out_dir}/work/routed"))
+    work = f"{out_dir}/work/{lake.new_version()}"
+    st.routed.write.parquet(f"{work}/routed")
+    routed = Stages(spark.read.parquet(f"{work}/routed"))
 
     late_topic = Topic("iot.camera-events.late", path=f"{out_dir}/topics/iot.camera-events.late")
     late_topic.publish(late_records(routed.late))
-    routed.unknown.write.mode("append").parquet(f"{out_dir}/dead-letters/unknown-camera")
+    unknown = routed.unknown.withColumn("event_date", utc_date(F.col("event_time")))
+    dead_letters = lake.append_new(spark, unknown, f"{out_dir}/dead-letters/unknown-camera", ["read_id"], "event_date")
 
-    routed.pair_speeds().write.mode("errorifexists").parquet(f"{out_dir}/work/pair-speeds")
-    pairs = spark.read.parquet(f"{out_dir}/work/pair-speeds")
-    speeds = lake.append_new(spark, sightings.plausible(pairs).withColumn("event_date", utc_date(F.col("event_time"))),
-                             f"{out_dir}/lake/enriched/speed-calculations", ["read_id"], "event_date")
+    routed.pair_speeds().write.parquet(f"{work}/pair-speeds")
+    pairs = spark.read.parquet(f"{work}/pair-speeds")
+    speeds = store_speeds(spark, sightings.plausible(pairs), out_dir)
 
     alerts = windows.alerts_from_speeds(speeds.drop("event_date"))
     stored = lake.upsert(spark, alerts.withColumn("alert_date", utc_date(F.col("window_end"))),
@@ -142,26 +153,35 @@ def run_job(spark: SparkSession, reads: DataFrame, registry: DataFrame | None, o
     alert_topic.publish(alert_records(stored))
 
     counters = routing.rejection_counts(routed.routed, pairs, sightings.MAX_PLAUSIBLE_MPH)
-    counters.write.mode("append").parquet(f"{out_dir}/metrics/rejections")
+    counters.write.parquet(f"{work}/rejections")
     return JobOutputs(
         alerts=stored.select(*ALERT_COLUMNS), speeds=speeds,
-        counters=spark.read.parquet(f"{out_dir}/metrics/rejections"),
-        late=routed.late, dead_letters=spark.read.parquet(f"{out_dir}/dead-letters/unknown-camera"),
+        counters=spark.read.parquet(f"{work}/rejections"),
+        late=routed.late, dead_letters=dead_letters.drop("event_date"),
         raw=raw, alert_topic=alert_topic, late_topic=late_topic)
 
 
+def store_speeds(spark: SparkSession, speeds: DataFrame, out_dir: str) -> DataFrame:
+    return lake.replace_partitions(spark, speeds.withColumn("event_date", utc_date(F.col("event_time"))),
+                                   f"{out_dir}/lake/enriched/speed-calculations", "event_date")
+
+
+def late_reads(reads: DataFrame) -> DataFrame:
+    marked = lateness.with_watermark(reads)
+    return marked.where(lateness.is_late(marked)).select(*READ_COLUMNS, "watermark")
+
+
 # Queries over the landed camera tables -------------------------------------------------
 
 def event_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct read with the watermark in force when it arrived."""
-    reads, _ = inputs(spark, data_dir)
-    return lateness.with_watermark(distinct_reads(reads)).select(
+    return lateness.with_watermark(camera_reads(spark, data_dir)).select(
         "read_id", "event_time", "arrival_time", "watermark")
 
 
 def late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads older than the watermark when they arrived; published to the late topic."""
-    late = snapshot_stages(spark, data_dir).late
+    late = late_reads(camera_reads(spark, data_dir))
     topic = Topic("iot.camera-events.late", path=f"{session.job_dir(spark, 'late_event_split')}/late")
     topic.publish(late_records(late))
     return late
@@ -170,19 +190,20 @@ def late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late reads published to the late-event topic, keyed by plate text; the topic read back."""
     topic = Topic("iot.camera-events.late", path=f"{session.job_dir(spark, 'late_event_publish')}/late")
-    topic.publish(late_records(snapshot_stages(spark, data_dir).late))
+    topic.publish(late_records(late_reads(camera_reads(spark, data_dir))))
     return topic.read(spark).select("key", "value")
 
 
 def confidence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reads with confidence at least 0.80."""
-    reads, _ = inputs(spark, data_dir)
-    return routing.confident(distinct_reads(reads)).select(*READ_COLUMNS)
+    return routing.confident(camera_reads(spark, data_dir)).select(*READ_COLUMNS)
 
 
 def tumbling_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time, confident, plate-bearing reads, first per plate, camera and 5 s bucket."""
-    return snapshot_stages(spark, data_dir).deduplicated
+    marked = lateness.with_watermark(camera_reads(spark, data_dir))
+    admitted = routing.confident(marked.where(~lateness.is_late(marked))).where(F.col("plate_text").isNotNull())
+    return routing.tumbling_dedup(admitted).select(*READ_COLUMNS)
 
 
 def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +270,7 @@ def alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_camera_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw read stored once in the raw table partitioned by UTC event date."""
-    reads, _ = inputs(spark, data_dir)
+    reads = camera_reads(spark, data_dir)
     path = f"{session.job_dir(spark, 'lake_camera_events')}/raw/camera-events"
     return lake.append_new(spark, reads.withColumn("event_date", utc_date(F.col("event_time"))),
                            path, ["read_id"], "event_date")
@@ -258,9 +279,7 @@ def lake_camera_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic job's windowed speeds stored in the speed table partitioned by UTC date."""
     speeds = snapshot_stages(spark, data_dir).speeds
-    path = f"{session.job_dir(spark, 'lake_speeds')}/enriched/speed-calculations"
-    return lake.append_new(spark, speeds.withColumn("event_date", utc_date(F.col("event_time"))),
-                           path, ["read_id"], "event_date")
+    return store_speeds(spark, speeds, session.job_dir(spark, "lake_speeds"))
 
 
 # The raw camera topic -----------------------------------------------------------------
@@ -324,18 +343,17 @@ def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 95th and 99th percentile arrival delay per camera, in seconds."""
-    reads, _ = inputs(spark, data_dir)
+    reads = camera_reads(spark, data_dir)
     lag = geo.elapsed_seconds(F.col("event_time"), F.col("arrival_time"))
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return (distinct_reads(reads).groupBy("camera_id")
+    return (reads.groupBy("camera_id")
             .agg(F.count(F.lit(1)).alias("reads"), q.alias("_q"))
             .select("camera_id", "reads", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])]))
 
 
 def camera_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per camera and UTC hour of event time: reads, low-confidence, plate-less and late reads."""
-    reads, _ = inputs(spark, data_dir)
-    marked = lateness.with_watermark(distinct_reads(reads))
+    marked = lateness.with_watermark(camera_reads(spark, data_dir))
     low = F.coalesce(F.col("confidence") < F.lit(routing.MIN_CONFIDENCE), F.lit(True))
     no_plate = F.coalesce(F.col("plate_text") == F.lit(""), F.lit(True))
     return (marked.groupBy("camera_id", F.date_trunc("hour", "event_time").alias("hour_start"))
@@ -415,23 +433,26 @@ MIN_READ_GAP_SECONDS = 600
 
 
 def camera_read_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = MIN_READ_GAP_SECONDS) -> DataFrame:
-    """Silences of at least ``min_gap_seconds`` between a camera's consecutive reads,
-    to find cameras that stopped sending.
+    """Silences of at least ``min_gap_seconds`` after a camera's reads, to find cameras that stopped sending.
 
     Distinct reads per camera in ``(event_time, read_id)`` order; each pair of
-    consecutive reads that far apart is one row. A camera's reads are split
+    consecutive reads that far apart is one row. A camera silent until the last
+    read of the whole feed has an open gap: ``gap_end`` is null and
+    ``gap_seconds`` runs to that last read. A camera's reads are split
     into 5-minute buckets, so a busy camera is not sorted in one task.
     """
     from streamlake.operators.ordering import previous_row
-    reads, _ = inputs(spark, data_dir)
-    d = distinct_reads(reads).select("read_id", "camera_id", "event_time")
+    d = camera_reads(spark, data_dir).select("read_id", "camera_id", "event_time")
     prev = previous_row(d, ["camera_id"], ["event_time", "read_id"], ["event_time"],
                         bucket(F.col("event_time"), sightings.PLATE_BUCKET_SECONDS))
     gap = geo.elapsed_seconds(F.col("prev_event_time"), F.col("event_time"))
-    return (prev.withColumn("gap_seconds", gap)
-            .where(F.col("gap_seconds") >= F.lit(float(min_gap_seconds)))
-            .select("camera_id", F.col("prev_event_time").alias("gap_start"),
-                    F.col("event_time").alias("gap_end"), "gap_seconds"))
+    between = prev.select("camera_id", F.col("prev_event_time").alias("gap_start"),
+                          F.col("event_time").alias("gap_end"), gap.alias("gap_seconds"))
+    last = d.groupBy("camera_id").agg(F.max("event_time").alias("gap_start"))
+    feed_end = d.agg(F.max("event_time")).scalar()
+    still_open = last.select("camera_id", "gap_start", F.lit(None).cast("timestamp").alias("gap_end"),
+                             geo.elapsed_seconds(F.col("gap_start"), feed_end).alias("gap_seconds"))
+    return between.unionByName(still_open).where(F.col("gap_seconds") >= F.lit(float(min_gap_seconds)))
 
 
 def unknown_camera_report(spark: SparkSession, data_dir: str) -> DataFrame:

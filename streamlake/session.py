@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,8 +45,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/streamlake/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/streamlake/{job}/{uuid.uuid4().hex}"

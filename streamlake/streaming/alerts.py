@@ -23,18 +23,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamlake import session
 from streamlake.functions.timecols import bucket
 from streamlake.operators import windows as W
 from streamlake.plans.traffic import alert_records
 from streamlake.schemas import ALERT_COLUMNS
+from streamlake.sources.lake import read_existing
 from streamlake.sources.tables import read_table_stream
 from streamlake.sources.topics import Topic
 from streamlake.streaming.feed import run_available
 
 BATCH_COL = "batch_id"
 STEP_COL = "_step"
+HOUR_COL = "event_hour"
+SPEEDS = f"plate_text string, road_segment_id string, speed_mph double, event_time timestamp, {HOUR_COL} bigint"
+TOUCHED = f"road_segment_id string, {STEP_COL} bigint"
+ALERTS = ("alert_id string, road_segment_id string, window_start timestamp, window_end timestamp, "
+          "avg_speed double, slow_cars bigint, threshold double")
 
 
 class WindowRecompute:
@@ -55,38 +62,48 @@ class WindowRecompute:
     def step(self, ts) -> F.Column:
         return bucket(ts, self.slide_minutes * 60)
 
+    def stored(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
+        """All batches' rows; none before the first batch."""
+        schema = T.StructType.fromDDL(f"{columns}, {BATCH_COL} bigint")
+        found = read_existing(spark, self.path(name), schema)
+        return spark.createDataFrame([], schema) if found is None else found
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         speeds = W.landed_speeds(batch).select("plate_text", "road_segment_id", "speed_mph", "event_time")
-        speeds.write.mode("overwrite").parquet(self.path("speeds", batch_id))
-        mine = spark.read.parquet(self.path("speeds", batch_id))
+        speeds = speeds.withColumn(HOUR_COL, bucket(F.col("event_time"), 3600))
+        speeds.write.mode("overwrite").partitionBy(HOUR_COL).parquet(self.path("speeds", batch_id))
+        mine = spark.read.schema(SPEEDS).parquet(self.path("speeds", batch_id))
 
         touched = mine.select("road_segment_id", self.step(F.col("event_time")).alias(STEP_COL)).distinct()
         touched.write.mode("overwrite").parquet(self.path("touched", batch_id))
-        touched = spark.read.parquet(self.path("touched", batch_id))
+        touched = spark.read.schema(TOUCHED).parquet(self.path("touched", batch_id))
+        hours = mine.agg(F.min(HOUR_COL).alias("lo"), F.max(HOUR_COL).alias("hi")).first()
+        if hours["lo"] is None:
+            return
 
         n = self.span
+        reach = -(-self.window_minutes // 60)
         # Windows (by first step) holding a touched step, and the steps their speeds come from.
         windows = touched.select("road_segment_id", F.explode(
             F.sequence(F.col(STEP_COL) - F.lit(n - 1), F.col(STEP_COL))).alias("_w")).distinct()
         needed = touched.select("road_segment_id", F.explode(
             F.sequence(F.col(STEP_COL) - F.lit(n - 1), F.col(STEP_COL) + F.lit(n - 1))).alias(STEP_COL)).distinct()
 
-        landed = (spark.read.parquet(self.path("speeds"))
-                  .where(F.col(BATCH_COL) <= F.lit(batch_id))
+        landed = (self.stored(spark, "speeds", SPEEDS).where(F.col(BATCH_COL) <= F.lit(batch_id))
+                  .where(F.col(HOUR_COL).between(hours["lo"] - reach, hours["hi"] + reach))
                   .withColumn(STEP_COL, self.step(F.col("event_time"))))
-        inputs = landed.join(needed, ["road_segment_id", STEP_COL], "left_semi").drop(STEP_COL, BATCH_COL)
+        inputs = landed.join(needed, ["road_segment_id", STEP_COL], "left_semi").drop(STEP_COL, BATCH_COL, HOUR_COL)
         alerts = W.alerts_from_speeds(inputs, self.window_minutes, self.slide_minutes)
         alerts = (alerts.withColumn("_w", self.step(F.col("window_start")))
                   .join(windows, ["road_segment_id", "_w"], "left_semi").drop("_w"))
         alerts.write.mode("overwrite").parquet(self.path("alerts", batch_id))
         if self.alert_topic is not None:
-            self.alert_topic.publish(alert_records(spark.read.parquet(self.path("alerts", batch_id))))
+            self.alert_topic.publish(alert_records(spark.read.schema(ALERTS).parquet(self.path("alerts", batch_id))))
 
     def current_alerts(self, spark: SparkSession) -> DataFrame:
         """Per window, the alerts of the latest batch that recomputed it."""
-        alerts = spark.read.parquet(self.path("alerts"))
-        touched = spark.read.parquet(self.path("touched"))
+        alerts, touched = self.stored(spark, "alerts", ALERTS), self.stored(spark, "touched", TOUCHED)
         later = (touched.select("road_segment_id", F.col(BATCH_COL).alias("_later"), F.explode(
             F.sequence(F.col(STEP_COL) - F.lit(self.span - 1), F.col(STEP_COL))).alias("_w"))
             .groupBy("road_segment_id", "_w").agg(F.max("_later").alias("_last")))
