@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEP = 1 << 19          # windows hashed at once, which bounds a task's memory
+BATCH_SPANS = 1 << 19   # spans compared within a task before they are shuffled
 POSITION_BITS = 8       # low bits of a gram's key that tell its place in the window
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,24 +79,53 @@ def spans(units: np.ndarray, bounds: np.ndarray, width: int, gram: int) -> Itera
         yield text, edge + lo - bounds[text], count, (pick[edge] >> np.uint64(POSITION_BITS)).astype(np.int64)
 
 
+def settle(found: list[tuple[np.ndarray, ...]], across: bool) -> pa.RecordBatch:
+    """Spans ``(doc_id, hash, start, count)`` with what their own batch tells about them.
+
+    ``repeats`` marks a hash that stands twice in the batch (``across``: in two
+    documents). Only the first and last of such spans, with ``lot`` 0, must
+    still meet the hash's other spans; the rest get lots of their own.
+    """
+    ids, h, start, count = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((ids, h))
+    ids, h, start, count = ids[order], h[order], start[order], count[order]
+    begin = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
+    size = np.diff(np.append(begin, len(h)))
+    end = begin + size - 1
+    repeats = np.repeat(ids[begin] != ids[end] if across else size > 1, size)
+    lot = np.where(repeats, np.arange(1, len(h) + 1), 0)
+    lot[begin] = lot[end] = 0
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(h), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+         pa.array(lot.astype(np.int32)), pa.array(repeats)],
+        names=["doc_id", "hash", "start", "count", "lot", "repeats"])
+
+
 def repeated_spans(docs: DataFrame, to_units: Callable, width: int, gram: int, across: bool) -> DataFrame:
     """Spans of ``docs(doc_id, text)`` whose hash another span has too (``across``: in another document).
 
-    One shuffle by hash. A hash's rows are at most its occurrences, a small
-    share of all spans even when one text makes up a third of the corpus.
+    One shuffle by hash. Spans that repeat within a batch are known to repeat,
+    so a passage that fills the corpus sends two rows a batch to the task of its
+    hash, and the others spread over all tasks.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for text, start, count, h in spans(*to_units(batch.column("text")), width, gram):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text]), pa.array(h), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    names=["doc_id", "hash", "start", "count"])
-
-    found = docs.mapInArrow(find, SPAN)
-    by_hash = "OVER (PARTITION BY hash)"
-    repeats = f"min(doc_id) {by_hash} < max(doc_id) {by_hash}" if across else f"count(*) {by_hash} > 1"
-    return found.withColumn("repeats", F.expr(repeats)).where("repeats").drop("repeats")
+                held.append((ids[text], h, start, count))
+                size += len(h)
+                if size >= BATCH_SPANS:
+                    yield settle(held, across)
+                    held, size = [], 0
+        if size:
+            yield settle(held, across)
+
+    found = docs.mapInArrow(find, f"{SPAN}, lot int, repeats boolean")
+    by_hash = "OVER (PARTITION BY hash, lot)"
+    meets = f"min(doc_id) {by_hash} < max(doc_id) {by_hash}" if across else f"count(*) {by_hash} > 1"
+    return found.withColumn("meets", F.expr(meets)).where("repeats OR meets").drop("lot", "repeats", "meets")
 
 
 def flat(column: pa.ListArray, *fields: str) -> tuple[np.ndarray, list[pa.Array]]:

@@ -3,7 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
+
 from streamlake.llm.phrase_dedup import drop_repeated_phrases
+from streamlake.llm.shared_windows import settle
 from streamlake.llm.suffix_dedup import drop_repeated_strings
 
 
@@ -67,6 +70,18 @@ def test_removed_phrases(spark):
             assert r.kept.encode() == kept and r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_crowded_passage_spreads_over_tasks():
+    """Of a passage's many copies in a batch, two must meet its copies elsewhere."""
+    ids = np.array([7, 3, 5, 5, 9, 9, 9])
+    h = np.array([1, 1, 1, 2, 3, 3, 3])
+    at = np.arange(7)
+    for across, repeating, waiting in ((False, {1, 3}, 5), (True, {1}, 6)):
+        found = settle([(ids[:4], h[:4], at[:4], at[:4]), (ids[4:], h[4:], at[4:], at[4:])], across).to_pylist()
+        assert {r["hash"] for r in found if r["repeats"]} == repeating
+        assert sum(r["lot"] == 0 for r in found) == waiting
+        assert sorted((r["doc_id"], r["hash"], r["start"]) for r in found) == sorted(zip(ids, h, at))
+
+
 def test_no_documents(spark):
     none = frame(spark, {0: None}).where("false")
     assert drop_repeated_strings(spark, none).count() == drop_repeated_phrases(spark, none).count() == 0
