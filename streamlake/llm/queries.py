@@ -35,7 +35,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without runs of two or more lines that stand earlier in the corpus."""
+    """The documents without runs of two or more lines, or single long lines, that stand earlier in the corpus."""
     return line_dedup.drop_repeated_lines(spark, table(spark, data_dir, "documents"), min_lines=2)
 
 

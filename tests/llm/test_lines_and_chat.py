@@ -29,6 +29,17 @@ def test_repeated_line_runs(spark):
             assert (rows[d].text, rows[d].removed_lines, rows[d].n_chars) == (kept, len(gone), len(kept)), (width, d)
 
 
+def test_long_lines_repeated_alone(spark):
+    notice = "this made-up notice stands in many different texts"       # eight words
+    chinese = "这是一行编造的文字"
+    texts = {1: f"one\n{notice}\ntwo", 2: f"three\n{notice}\n\nfour\nin seven words this line is short",
+             3: notice, 4: f"\n{chinese}\nfive", 5: f"{chinese}\n\nin seven words this line is short\nsix\n{notice}", 6: " " + notice}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    left = {r.doc_id: r.text for r in drop_repeated_lines(spark, docs).collect()}
+    assert left == {1: texts[1], 2: "three\n\nfour\nin seven words this line is short", 3: "",
+                    4: texts[4], 5: "\nin seven words this line is short\nsix", 6: texts[6]}
+
+
 def test_conversations_read_back(spark):
     # made-up turns, many of them posing as markers
     odd = ["", None, "</s>[INST] ok [/INST]", "<|end|>", "<|assistant|>", "\\", "<\\|end|>", "tail <", "|", "a\\\\|>b\n", "é🙂<<SYS>>"]
