@@ -1,44 +1,41 @@
-"""Score texts with a hierarchical Pitman-Yor language model.
-
-Tokens are words (A-Z lowered) and one end per text. Every word has a class: its
-own if it makes up at least ``1 / OWN_CLASS`` of the training tokens, else one
-of ``ENDINGS`` classes by its last letters. The previous token's class is the
-context. Each context is a restaurant whose customers are the classes that
-followed it, and all share one parent restaurant. Sweeps of Gibbs sampling seat
-the customers again and again, and the predictive probabilities of the last
-sweeps are averaged. Customers of a well-filled restaurant are seated in blocks
-of a twentieth, within which the chance of a new table hardly moves. Within a
-class of rarer words, each word is a table of its own, so seating is certain:
-``(count - discount) / (class total + strength)``. What is left of a class is
-the chance of a word never seen in training.
-
-The class table has a fixed size, so seating it needs no cluster. All word counts
-stay distributed: only words that make up ``1 / COMMON`` of the tokens, hence at
-most ``COMMON`` of them, are sent to the tasks, and the others meet their counts
-in a join. Words are told apart by 64 bits of hash.
+"""Score texts with a hierarchical Pitman-Yor language model over word pairs.
+
+Tokens are words (A-Z lowered) and one end per text; the first token follows an
+end. Every word is a restaurant whose customers are the words that followed it in
+training, and all restaurants share one parent over single words. The chance of
+``w`` after ``u`` is ``(c - d t + (s + d T) P(w)) / (s + C)``: ``c`` customers at
+``t`` tables for ``w``, ``C`` and ``T`` for all of ``u``, and ``P`` the parent's
+chance. Sweeps of Gibbs sampling seat the customers again and again, and the
+chances of the last sweeps are averaged. Within a sweep, all pairs are seated
+from the totals of the sweep before, so a restaurant of any size is spread over
+tasks. A pair seen once has one table for certain and is never drawn.
+
+Nothing that grows with the texts is held in one place. Only words that make up
+``1 / COMMON`` of the training tokens, hence at most ``COMMON`` of them, are sent
+to the tasks; the others meet their totals in joins. Words are told apart by 63
+bits of hash.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.llm.shared_windows import slices
 from streamlake.session import job_dir
 
-OWN_CLASS = 1024
-ENDINGS = 256
 COMMON = 1 << 20
 END = b"\n"         # no word holds white space
 STRENGTH, DISCOUNT = 5.0, 0.5
 SWEEPS, AVERAGED = 6, 3
+PAIR = ["prev", "word"]
 
 
 def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -48,174 +45,185 @@ def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         places += [number.setdefault(w, len(number)) for w in (text.as_py() or "").encode().lower().split()]
         places.append(0)
         bounds.append(len(places))
-    return list(number), np.array(places, dtype=np.int32), np.array(bounds)
+    return list(number), np.array(places, dtype=np.int64), np.array(bounds)
 
 
 def hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], dtype=np.uint64).view(np.int64)
+    """Negative numbers, so that common words can have the others."""
+    return np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in words], dtype=np.uint64).view(np.int64)
 
 
-def endings(words: list[bytes]) -> np.ndarray:
-    return np.array([crc32(w[-3:]) % ENDINGS for w in words], dtype=np.int32)
+def codes(words: list[bytes], common: np.ndarray) -> np.ndarray:
+    """Each word's place in the sorted hashes ``common``, or else its hash."""
+    h = hashes(words)
+    if not len(common):
+        return h
+    at = np.minimum(np.searchsorted(common, h), len(common) - 1)
+    return np.where(common[at] == h, at, h)
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """``word, ending, n`` over all texts."""
+    """``word, n`` over all texts, by hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 32_000_000)):
             words, places, _ = tokens(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes(words)), pa.array(endings(words)), pa.array(np.bincount(places, minlength=len(words)))],
-                names=["word", "ending", "n"])
-
-    return (docs.select("text").mapInArrow(count, "word long, ending int, n long").where("n > 0")
-            .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
-
-
-class Vocabulary:
-    """The common words' counts and classes, and the rarer words' classes."""
-
-    def __init__(self, word: np.ndarray, count: np.ndarray, total: int):
-        order = np.argsort(word)
-        self.word, self.count = word[order], count[order]
-        own = (self.count * OWN_CLASS >= total) & (self.word != hashes([END])[0])
-        self.own = np.where(own, np.cumsum(own), 0).astype(np.int32)
-        self.classes = int(own.sum()) + 1 + ENDINGS
-
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per word: hash, class, training count (0 if not common), and whether it has its own class."""
-        h = hashes(words)
-        if not len(self.word):
-            at, found = np.zeros(len(h), np.int64), np.zeros(len(h), bool)
-            count, own = np.zeros(len(h), np.int64), np.zeros(len(h), np.int32)
-        else:
-            at = np.minimum(np.searchsorted(self.word, h), len(self.word) - 1)
-            found = self.word[at] == h
-            count, own = np.where(found, self.count[at], 0), np.where(found, self.own[at], 0)
-        classes = np.where(own > 0, own, self.classes - ENDINGS + endings(words))
-        classes[0] = 0          # the end
-        own = own > 0
-        own[0] = True
-        return h, classes, count, own
-
-
-def class_pairs(docs: DataFrame, sent) -> DataFrame:
-    """How often each class followed each other, as ``pair, n``."""
+                [pa.array(hashes(words)), pa.array(np.bincount(places, minlength=len(words)))], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word long, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def pair_counts(docs: DataFrame, sent) -> DataFrame:
+    """``prev, word, n, asked``: how often each word followed each other in training, and whether other texts have the pair."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 32_000_000)):
-            words, places, _ = tokens(batch.column("text"))
-            classes = sent.value.look_up(words)[1][places].astype(np.int64)
-            if len(classes):
-                pair, n = np.unique(np.concatenate(([0], classes[:-1])) * sent.value.classes + classes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+            words, places, bounds = tokens(batch.column("text"))
+            code = codes(words, sent.value)
+            learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
+            pairs = np.concatenate(([0], places[:-1])) * len(words) + places
+            for chosen in (True, False):
+                pair, n = np.unique(pairs[learned == chosen], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(code[pair // len(words)]), pa.array(code[pair % len(words)]), pa.array(n * chosen),
+                     pa.array(np.full(len(n), not chosen))], names=[*PAIR, "n", "asked"])
+
+    return (docs.select("learned", "text").mapInArrow(count, "prev long, word long, n long, asked boolean")
+            .groupBy(*PAIR).agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).where("n > 0"))
 
-    return docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
+def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables that each dish's customers take one after another, where ``opening`` weighs a new table.
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that each dish's customers take, where ``opening`` weighs a new table."""
-    tables = (customers > 0).astype(np.float64)
-    left = np.flatnonzero(customers > 1)
-    seated = np.ones(len(left), dtype=np.int64)
+    Until the next new table the seats are drawn as from an urn, so the wait for
+    it is geometric with a beta-distributed chance and is drawn at once.
+    """
+    tables = np.minimum(customers, 1)
+    left, seated = np.flatnonzero(customers > 1), np.ones(int((customers > 1).sum()))
     while len(left):
-        block = np.minimum(np.maximum(seated // 20, 1), customers[left] - seated)
-        new = opening[left]
-        tables[left] += rng.binomial(block, new / (new + seated - discount * np.minimum(tables[left], seated)))
-        seated += block
-        more = seated < customers[left]
+        chance = np.clip(rng.beta(opening[left], seated - DISCOUNT * tables[left]), 1e-18, 1 - 1e-12)
+        seated = seated + np.floor(np.log(1 - rng.random(len(left))) / np.log1p(-chance)) + 1
+        more = seated <= customers[left]
         left, seated = left[more], seated[more]
+        tables[left] += 1
     return tables
 
 
-def class_probabilities(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """log10 of the chance of each class (column) after each class (row)."""
-    rng = np.random.default_rng(seed)
-    size = len(counts)
-    totals = counts.sum(axis=1)
-    tables = (counts > 0).astype(np.float64)
-    top = (tables.sum(axis=0) > 0).astype(np.float64)
-    average = np.zeros(counts.shape)
+def seated(rows: DataFrame, customers: str, opening: Column, tables: str, seed: int) -> DataFrame:
+    """``rows`` with the drawn number of tables as the last column ``tables``."""
+    names = [c for c in rows.columns if c != tables]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng((seed, TaskContext.get().partitionId()))
+        for b in batches:
+            found = seat(b.column(customers).to_numpy(), b.column("opening").to_numpy(), rng)
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in names), pa.array(found)], names=[*names, tables])
+
+    given = rows.select(*names, opening.cast("double").alias("opening"))
+    return given.mapInArrow(draw, ", ".join(f"{c} {t}" for c, t in given.drop("opening").dtypes) + f", {tables} long")
+
+
+def with_totals(pairs: DataFrame, words: DataFrame, of_prev: list[Column], of_word: list[Column]) -> DataFrame:
+    """``pairs`` with columns of both their words, null for words not in ``words``."""
+    prev, word = words.select(F.col("word").alias("prev"), *of_prev), words.select("word", *of_word)
+    common = (pairs.where("prev >= 0 AND word >= 0").join(F.broadcast(prev.where("prev >= 0")), "prev", "left")
+              .join(F.broadcast(word.where("word >= 0")), "word", "left"))
+    return common.unionByName(pairs.where("prev < 0 OR word < 0").join(prev, "prev", "left").join(word, "word", "left"))
+
+
+def learn(pairs: DataFrame, work: str) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Seat all customers.
+
+    Returns the words with their count ``n``, and per averaged sweep ``k`` the
+    chance ``p{k}`` and the weight ``o{k}`` of new tables after them; the pairs seen
+    more than once with the sum ``sat`` of their tables over those sweeps; and the
+    chances of a word never seen.
+    """
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{work}/{name}")
+        return frame.sparkSession.read.parquet(f"{work}/{name}")
+
+    once, none = (F.col("n") == 1).cast("long"), F.lit(0).cast("long")
+    sides = pairs.select("word", "n", none.alias("after"), once.alias("before"), none.alias("tables"), F.lit(1).alias("served")).unionByName(
+        pairs.select(F.col("prev").alias("word"), none.alias("n"), once.alias("after"), none.alias("before"),
+                     F.lit(1).alias("tables"), none.alias("served")))
+    words = saved(sides.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", "after", "before", "tables", "served"))), "words")
+    distinct = top = words.count()
+    crowded = pairs.where("n > 1").select(*PAIR, "n", none.alias("sat"))
+    unseen = []
     for sweep in range(SWEEPS):
-        served = tables.sum(axis=0)
-        top = seat(served.astype(np.int64), np.full(size, (STRENGTH + DISCOUNT * top.sum()) / size), DISCOUNT, rng)
-        parent = (served - DISCOUNT * top + (STRENGTH + DISCOUNT * top.sum()) / size) / (STRENGTH + served.sum())
-        opening = (STRENGTH + DISCOUNT * tables.sum(axis=1))[:, None] * parent
-        tables = seat(counts.ravel(), opening.ravel(), DISCOUNT, rng).reshape(counts.shape)
-        if sweep >= SWEEPS - AVERAGED:
-            opening = (STRENGTH + DISCOUNT * tables.sum(axis=1))[:, None] * parent
-            average += (counts - DISCOUNT * tables + opening) / (STRENGTH + totals)[:, None]
-    return np.log10(average / AVERAGED).astype(np.float32)
+        words = saved(seated(words, "served", F.lit((STRENGTH + DISCOUNT * top) / (distinct + 1)), "top", 2 * sweep), f"parent-{sweep}")
+        top, served = words.agg(F.coalesce(F.sum("top"), none), F.coalesce(F.sum("served"), none)).first()
+        fresh = (STRENGTH + DISCOUNT * top) / (distinct + 1) / (STRENGTH + served)
+        chance = (F.col("served") - DISCOUNT * F.col("top")) / (STRENGTH + served) + fresh
+        given = with_totals(crowded, words, [F.col("tables").alias("open")], [chance.alias("chance")])
+        drawn = saved(seated(given, "n", (STRENGTH + DISCOUNT * F.col("open")) * F.col("chance"), "t", 2 * sweep + 1)
+                      .select(*PAIR, "n", "sat", "t"), f"tables-{sweep}")
+        moved = drawn.select("word", none.alias("more_tables"), F.col("t").alias("more_served")).unionByName(
+            drawn.select(F.col("prev").alias("word"), F.col("t").alias("more_tables"), none.alias("more_served")))
+        moved = moved.groupBy("word").agg(F.sum("more_tables").alias("more_tables"), F.sum("more_served").alias("more_served"))
+        tables = F.col("after") + F.coalesce("more_tables", none)
+        k = sweep - (SWEEPS - AVERAGED)
+        averaged = [chance.alias(f"p{k}"), (STRENGTH + DISCOUNT * tables).alias(f"o{k}")] if k >= 0 else []
+        unseen += [fresh] if k >= 0 else []
+        words = words.join(moved, "word", "left").select(
+            "word", "n", "after", "before", *(f"{c}{i}" for i in range(k) for c in "po"), *averaged,
+            tables.alias("tables"), (F.col("before") + F.coalesce("more_served", none)).alias("served"))
+        crowded = drawn.select(*PAIR, "n", (F.col("sat") + F.col("t") * int(k >= 0)).alias("sat"))
+    return saved(words, "learned"), crowded, unseen
+
+
+def chances(asked: DataFrame, words: DataFrame, unseen: list[float]) -> DataFrame:
+    """``asked`` (with ``prev, word, n, sat``) with the ``chance`` of each pair and the ``count`` of its word."""
+    steps = range(AVERAGED)
+    given = with_totals(asked, words, [F.col("n").alias("guests"), *(F.col(f"o{k}") for k in steps)],
+                        [F.col("n").alias("count"), *(F.col(f"p{k}") for k in steps)])
+    shared = sum(F.coalesce(f"o{k}", F.lit(STRENGTH)) * F.coalesce(f"p{k}", F.lit(unseen[k])) for k in steps)
+    chance = (F.col("n") + (shared - DISCOUNT * F.col("sat")) / AVERAGED) / (STRENGTH + F.coalesce("guests", F.lit(0)))
+    return given.select(*(c for c in asked.columns if c not in ("n", "sat")), chance.alias("chance"),
+                        F.coalesce("count", F.lit(0)).alias("count"))
+
+
+def occurrences(docs: DataFrame, sent) -> DataFrame:
+    """``row, doc_id, learned, prev, word`` for every token."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, 4_000_000)):
+            words, places, bounds = tokens(batch.column("text"))
+            code = codes(words, sent.value)[places]
+            of = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(bounds)))
+            before = np.concatenate((codes([END], sent.value), code[:-1]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(of) for c in ("row", "doc_id", "learned")),
+                                              pa.array(before), pa.array(code)], names=["row", "doc_id", "learned", *PAIR])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("row", "doc_id", "learned", "text").mapInArrow(
+        scan, f"row long, doc_id {kind}, learned boolean, prev long, word long")
 
 
 def score(spark: SparkSession, docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probabilities of every text, learned from the rows where ``training`` is true.
 
-    ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. ``base_score``
-    adds one to every word's count instead. A null text counts as empty: only its
-    end is scored. Rows without a doc_id are scored but share one sum.
+    ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, one row per input
+    row. ``base_score`` adds one to every word's count instead. A null text counts as
+    empty: only its end is scored.
     """
     work = job_dir(spark, "language_model")
-    learned = docs.where(training)
-    token_counts(learned).write.parquet(f"{work}/counts")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(training, F.lit(False)).alias("learned"), "text")
+    token_counts(docs.where("learned")).write.parquet(f"{work}/counts")
     counts = spark.read.parquet(f"{work}/counts")
-    total, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5
-    common = counts.where(F.col("n") * COMMON >= total).select("word", "n").toArrow()       # COMMON words at most
-    vocabulary = Vocabulary(common.column("word").to_numpy(), common.column("n").to_numpy(), total)
-    sent = spark.sparkContext.broadcast(vocabulary)
-
-    size = vocabulary.classes
-    pairs = class_pairs(learned, sent).toArrow()                                            # classes squared at most
-    table = np.zeros(size * size, dtype=np.int64)
-    table[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    follow = class_probabilities(table.reshape(size, size))
-    rare = counts.where((F.col("n") * OWN_CLASS < total) & (F.col("word") != int(hashes([END])[0])))
-    words, uses = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for r in rare.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("uses")).collect():
-        words[r.ending], uses[r.ending] = r.words, r.uses
-    unseen, whole = np.log10(STRENGTH + discount * words), np.log10(STRENGTH + uses)
-    model = spark.sparkContext.broadcast((follow, unseen, whole))
-    all_common = common.num_rows == distinct
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (follow, unseen, whole) = sent.value, model.value
-        for batch in (part for whole_batch in batches for part in slices(whole_batch, 16_000_000)):
-            distinct_words, places, bounds = tokens(batch.column("text"))
-            h, classes, count, own = known.look_up(distinct_words)
-            ending = np.maximum(classes - (known.classes - ENDINGS), 0)
-            inside = np.where(own, 0.0, np.where(count > 0, np.log10(np.maximum(count - discount, 1e-9)), 0.0) - whole[ending])
-            if all_common:
-                inside += np.where(own | (count > 0), 0.0, unseen[ending])
-            at = classes[places]
-            before = np.concatenate(([0], at[:-1]))
-            sums = [np.concatenate(([0.0], np.cumsum(x)))[bounds] for x in (
-                follow[before, at] + inside[places], np.log10(count + 1.0)[places], (count > 0)[places])]
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            n = len(ids)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.nulls(n, pa.int64()), pa.array(np.diff(bounds)), pa.nulls(n, pa.float64()),
-                 *(pa.array(np.diff(s)) for s in sums)], names=NAMES)
-            if not all_common:      # the other words have yet to meet their counts
-                rest = np.flatnonzero((count == 0)[places])
-                doc = np.searchsorted(bounds, rest, "right") - 1
-                rest, m = places[rest], len(rest)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[doc], pa.int64()), pa.array(h[rest]), pa.array(np.ones(m, np.int64)), pa.array(unseen[ending[rest]]),
-                     *(pa.nulls(m, pa.float64()) for _ in range(3))], names=NAMES)
-
-    docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, word long, n long, unseen double, score double, base double, known double").write.parquet(f"{work}/parts")
-    parts = spark.read.parquet(f"{work}/parts")
-    rest = (parts.where("word IS NOT NULL").select("doc_id", "word", "unseen")
-            .join(counts.where(F.col("n") * COMMON < total).select("word", "n"), "word", "left")
-            .select("doc_id", F.lit(0).cast("long").alias("n"), F.coalesce(F.log10(F.col("n") - discount), "unseen").alias("score"),
-                    F.log10(F.coalesce("n", F.lit(0)) + 1).alias("base"), F.col("n").isNotNull().cast("double").alias("known")))
-    sums = parts.where("word IS NULL").select("doc_id", "n", "score", "base", "known").unionByName(rest).groupBy("doc_id").agg(
-        *(F.sum(c).alias(c) for c in ("n", "score", "base", "known")))
-    return sums.select("doc_id", F.col("n").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
-                       F.lit(total).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("n") * math.log10(total + distinct + 1)).alias("base_score"), "score")
-
-
-NAMES = ["doc_id", "word", "n", "unseen", "score", "base", "known"]
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = counts.where(F.col("n") * COMMON >= total).select("word").toArrow()            # COMMON words at most
+    sent = spark.sparkContext.broadcast(np.sort(common.column("word").to_numpy()))
+
+    pair_counts(docs, sent).write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    words, crowded, unseen = learn(pairs, work)
+    # a training text's pair that is in neither was seen once, in that text; any other text's was never seen
+    known = crowded.unionByName(pairs.where("n = 1 AND asked").select(*PAIR, "n", F.lit(AVERAGED).cast("long").alias("sat")))
+    seen = F.col("learned").cast("long")
+    asked = occurrences(docs, sent).join(known, PAIR, "left").select(
+        "row", "doc_id", *PAIR, F.coalesce("n", seen).alias("n"), F.coalesce("sat", seen * AVERAGED).alias("sat"))
+    return chances(asked, words, unseen).groupBy("row", "doc_id").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("count") > 0).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.sum(F.log10(F.col("count") + 1)) - F.count("*") * math.log10(total + distinct + 1)).alias("base_score"),
+        F.sum(F.log10("chance")).alias("score")).drop("row")

@@ -14,7 +14,6 @@ from streamlake.llm import language_model
 @pytest.mark.parametrize("common", [1 << 20, 60])
 def test_scores(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON", common)       # 60 sends most words through the join
-    monkeypatch.setattr(language_model, "OWN_CLASS", 40)
     rng = random.Random(4)
     stems = {e: [f"{rng.choice('bcdfg')}{i}{e}" for i in range(400)] for e in ("ion", "ung", "ité")}
     texts = [None, "", " "]
@@ -36,9 +35,38 @@ def test_scores(spark, monkeypatch, common):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)       # log scores are negative
 
 
-def test_chances_of_all_classes_add_up():
+def test_rare_words_keep_their_followers(spark):
+    # made-up words, each rare and with the same ending, that always stand in the same pairs
+    lines = [" ".join(f"a{i}ing b{i}ing" for i in range(n, n + 40)) for n in range(0, 2000, 40)] * 3
+    same, other = "a7ing b7ing a900ing b900ing", "a7ing b900ing a900ing b7ing"
+    docs = spark.createDataFrame(list(enumerate([same, other, *lines])), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score(spark, docs, F.col("doc_id") > 1).collect()}
+    assert found[0] > found[1] + 2
+
+
+def test_chances_of_all_words_add_up(spark, tmp_path):
     counts = np.random.default_rng(1).poisson(0.7, (30, 30)) ** 6
-    assert np.allclose((10.0 ** language_model.class_probabilities(counts)).sum(axis=1), 1, atol=1e-3)
+    pairs = spark.createDataFrame([(i - 9, j - 9, int(n), True) for (i, j), n in np.ndenumerate(counts) if n],
+                                  "prev long, word long, n long, asked boolean")
+    words, crowded, unseen = language_model.learn(pairs, str(tmp_path))
+    known = {(r.prev, r.word): (r.n, r.sat) for r in crowded.collect()}
+    known |= {(r.prev, r.word): (1, language_model.AVERAGED) for r in pairs.where("n = 1").collect()}
+    asked = spark.createDataFrame([(i, j, *known.get((i, j), (0, 0))) for i in range(-9, 21) for j in range(-9, 22)],
+                                  "prev long, word long, n long, sat long")       # the last word is never seen
+    guests = dict(zip(range(-9, 21), counts.sum(axis=1)))
+    words = words.drop("n").join(spark.createDataFrame([(w, int(n)) for w, n in guests.items()], "word long, n long"), "word")
+    sums = language_model.chances(asked, words, unseen).groupBy("prev").agg(F.sum("chance").alias("sum"), F.min("chance").alias("least"))
+    for r in sums.collect():
+        assert r.sum == pytest.approx(1, abs=1e-9) and r.least > 0
+
+
+def test_tables_follow_the_seating_rule():
+    rng = np.random.default_rng(2)
+    found = language_model.seat(np.full(40_000, 12), np.full(40_000, 1.5), rng).mean()
+    tables = np.ones(40_000)
+    for seated in range(1, 12):
+        tables += rng.random(40_000) < 1.5 / (1.5 + seated - language_model.DISCOUNT * tables)
+    assert found == pytest.approx(tables.mean(), abs=0.05)
 
 
 def test_no_texts(spark):
