@@ -75,3 +75,9 @@ def test_no_texts(spark):
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     r = language_model.score(spark, one, F.lit(False)).first()
     assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score) == (3, 0, 0, 0)
+
+
+def test_rows_without_or_with_equal_ids_stay_apart(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c"), (7, "a"), (7, "a"), (8, "a b c d")], "doc_id long, text string")
+    rows = language_model.score(spark, docs, F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 2), (0, 3), (7, 2), (7, 2), (8, 5)]
