@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlake.llm import (
-    decontamination, language_model, line_dedup, phrase_dedup, pieces, simhash, suffix_dedup, toxicity, vector_graph)
+    decontamination, language_model, line_dedup, packing, phrase_dedup, pieces, simhash, suffix_dedup, toxicity, vector_graph)
 from streamlake.session import prepare
 
 
@@ -74,3 +74,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest rows of every hundredth embedding."""
     rows = table(spark, data_dir, "embeddings")
     return vector_graph.search(vector_graph.build(spark, rows, 10), rows.where("vec_id % 100 = 0"), 10)
+
+
+SEQUENCE_TOKENS = 2048
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of each tokenized document lies in training sequences of 2,048 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        pieces = packing.tokenize(table(spark, data_dir, "documents"), file.read(), end=0, longest=SEQUENCE_TOKENS)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(spark, digests, SEQUENCE_TOKENS)
