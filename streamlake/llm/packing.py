@@ -17,46 +17,80 @@ counts as empty and gives one piece with only the end token. Empty tables give n
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from math import ceil
 from struct import pack as packed_bytes
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.compute import struct_field
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from streamlake.session import job_dir
 
 GROUP = 10_000              # pieces that one task packs
 KNOWN_WORDS = 500_000       # words whose tokens a worker remembers
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 16 << 20        # text that is tokenized at once
+PLAIN = re.compile("[a-z]+")
+# ASCII punctuation but the apostrophe, which may begin parts like 's
+PUNCTUATION = r"[!-&(-/:-@\[-`{-~]"
 
 
 class WordTokenizer:
-    """Token ids of texts, each as 4 little-endian bytes.
+    """Token ids of whole texts, with every distinct word tokenized once.
 
-    Only for tokenizers whose tokens never reach across white space: every distinct
-    word is then tokenized once and remembered.
+    Only for tokenizers whose tokens never reach across white space. If the tokenizer
+    also parts letters from punctuation and lowers them, the parts are the words, and its
+    model gets plain letters directly, as normalizing and splitting take most of the time.
     """
 
     def __init__(self, definition: str):
-        import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark already keeps every core busy
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words) - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = packed_bytes(f"<{len(found.ids)}I", *found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        normal = self.tokenizer.normalizer.normalize_str("Letters.,9") if self.tokenizer.normalizer else ""
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) if self.tokenizer.pre_tokenizer else []
+        self.parted = [part for part, _ in parts] == ["letters", ".,", "9"]
+
+    def learn(self, words: list[str]) -> None:
+        plain = [word for word in words if self.parted and PLAIN.fullmatch(word)]
+        found = [[token.id for token in self.model.tokenize(word)] for word in plain]
+        others = list(set(words).difference(plain))
+        found += [one.ids for one in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        self.known.update((word, packed_bytes(f"<{len(ids)}I", *ids)) for word, ids in zip(plain + others, found))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of ``texts`` in a row, and how many each text has."""
+        words = pc.replace_substring(texts, "\n", " ")
+        if self.parted:
+            parted = pc.replace_substring_regex(words, rf"([\pL\pN])({PUNCTUATION})", r"\1 \2")
+            parted = pc.replace_substring_regex(parted, rf"({PUNCTUATION})([\pL\pN])", r"\1 \2")
+            for control in self.controls:
+                parted = pc.if_else(pc.match_substring(texts, control), words, parted)
+            words = parted
+        words = pc.split_pattern(words, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self.parted:
+            distinct = [word.lower() if word.isascii() and word.isalpha() else word for word in distinct]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        self.learn(list({word for word in distinct if word not in self.known}))
+        ids = list(map(self.known.__getitem__, distinct))
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        word = coded.indices.to_numpy()
+        sizes = size[word]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        place = np.repeat((np.cumsum(size) - size)[word] - ends[:-1], sizes) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), dtype="<u4")[place], np.diff(ends[words.offsets.to_numpy()])
 
 
 @lru_cache(maxsize=1)
@@ -69,30 +103,22 @@ def tokenize(docs: DataFrame, definition: str, end: int, longest: int) -> DataFr
 
     ``definition`` is the tokenizer's JSON text. ``ids`` holds 4 little-endian bytes for each token.
     """
-    names = ["doc_id", "piece", "start", "length", "ids"]
-    last = packed_bytes("<I", end)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         for batch in batches:
-            rows, size = [], 0
-            for at, text in enumerate(batch.column("text")):
-                ids = tokenizer.encode(text.as_py() or "") + last
-                for piece, start in enumerate(range(0, len(ids) // 4, longest)):
-                    part = ids[start * 4:(start + longest) * 4]
-                    rows.append((at, piece, start, len(part) // 4, part))
-                    size += len(part)
-                    if size > BATCH_BYTES:
-                        yield table(batch, rows)
-                        rows, size = [], 0
-            if rows:
-                yield table(batch, rows)
-
-    def table(batch: pa.RecordBatch, rows: list) -> pa.RecordBatch:
-        at, piece, start, length, ids = zip(*rows)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-             pa.array(length, pa.int64()), pa.array(ids, pa.binary())], names=names)
+            texts = pc.fill_null(batch.column("text"), "")
+            part = np.cumsum(pc.binary_length(texts).to_numpy()) // BATCH_BYTES
+            for lo, hi in pairwise([*np.unique(part, return_index=True)[1].tolist(), len(texts)]):
+                ids, size = tokenizer.encode(texts[lo:hi])
+                ids, size = np.insert(ids, np.cumsum(size), end), size + 1
+                pieces = -(-size // longest)
+                doc = np.repeat(np.arange(hi - lo), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(size[doc] - piece * longest, longest)
+                ends = pa.py_buffer(np.concatenate(([0], np.cumsum(length) * 4)).astype(np.int32))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").take(pa.array(lo + doc)), "piece": piece.astype(np.int32), "start": piece * longest,
+                    "length": length, "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, ends, pa.py_buffer(ids.astype("<u4"))])})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -142,7 +168,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def arranged(capacity: int, turn: int, only: bool) -> Callable[[tuple, pa.Table], pa.Table]:
     """Packs one group; unless it is the ``only`` one, its emptiest sequences stay unsettled if there is a gap."""
     def arrange(key: tuple, rows: pa.Table) -> pa.Table:
-        lengths = struct_field(rows.column("piece"), "length").to_numpy()
+        lengths = pc.struct_field(rows.column("piece"), "length").to_numpy()
         sequence, offset = best_fit(lengths, capacity)
         filled = np.bincount(sequence, weights=lengths)
         gap = len(filled) - fewest(np.bincount(lengths, minlength=capacity + 1))
