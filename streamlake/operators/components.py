@@ -48,3 +48,38 @@ def components(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFram
         labels = nxt
         if changed == 0:
             return labels.select("vertex", F.col("label").alias("component"))
+
+
+def contracted_components(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """``vertex, component`` as above, for large graphs and hubs with very many neighbours.
+
+    Every round merges each vertex into the one of its neighbourhood that comes first in
+    an order drawn anew for the round, so the graph shrinks by a steady share whatever its
+    shape, and only what is left of it is read again. Then the merges are followed back.
+    """
+    def draw(vertex: str, turn: int):
+        return F.struct(F.xxhash64(vertex, F.lit(turn)).alias("order"), F.col(vertex).alias("vertex"))
+
+    merges = []
+    left = undirected(edges)
+    for turn in count():
+        left.write.parquet(f"{work_dir}/edges-{turn}")
+        left = spark.read.parquet(f"{work_dir}/edges-{turn}")
+        if left.limit(1).count() == 0:
+            break
+        into = left.groupBy("src").agg(F.min(draw("dst", turn)).alias("first")).select(
+            F.col("src").alias("vertex"), F.least("first", draw("src", turn))["vertex"].alias("into"))
+        into.write.parquet(f"{work_dir}/merges-{turn}")
+        into = spark.read.parquet(f"{work_dir}/merges-{turn}")
+        merges.append(into)
+        src, dst = (into.select(F.col("vertex").alias(end), F.col("into").alias(f"new_{end}")) for end in ("src", "dst"))
+        left = undirected(left.where("src < dst").join(src, "src").join(dst, "dst"), "new_src", "new_dst")
+    if not merges:
+        return left.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
+    group = merges.pop().select("vertex", F.col("into").alias("last"))
+    for turn, into in reversed(list(enumerate(merges))):
+        later = group.withColumnRenamed("vertex", "into")
+        into.join(later, "into", "left").select("vertex", F.coalesce("last", "into").alias("last")).write.parquet(f"{work_dir}/groups-{turn}")
+        group = spark.read.parquet(f"{work_dir}/groups-{turn}")
+    smallest = group.groupBy("last").agg(F.min("vertex").alias("component"))
+    return group.join(smallest, "last").select("vertex", "component")

@@ -38,6 +38,29 @@ def lookup(reads: DataFrame, registry: DataFrame, how: str = "inner") -> DataFra
     return reads.join(sized_broadcast(usable(registry)), "camera_id", how)
 
 
+CHANGE_VALUE = "latitude DOUBLE, longitude DOUBLE, road_segment_id STRING"
+
+
+def change_records(changes: DataFrame) -> DataFrame:
+    """Registry changes as records of a topic keyed by camera, each change once, in log order.
+
+    The value is the position and segment as JSON, or null for a deletion, so that a
+    compacted topic forgets the camera. ``offset`` and ``timestamp`` are the change's own.
+    """
+    value = F.to_json(F.struct(*LOCATION), {"ignoreNullFields": "false"})
+    return changes.distinct().orderBy("seq").select(
+        F.col("camera_id").alias("key"), F.when(~F.col("deleted"), value).alias("value"),
+        F.col("seq").alias("offset"), F.col("changed_at").alias("timestamp"))
+
+
+def read_changes(records: DataFrame) -> DataFrame:
+    """Location changes from the records of the registry topic."""
+    place = F.from_json("value", CHANGE_VALUE)
+    return records.select(
+        F.col("offset").alias("seq"), F.col("key").alias("camera_id"), *[place[c].alias(c) for c in LOCATION],
+        F.col("timestamp").alias("changed_at"), F.col("value").isNull().alias("deleted"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per camera, the change with the greatest ``seq`` (deletions included)."""
     rec = F.struct("seq", "deleted", "latitude", "longitude", "road_segment_id", "changed_at")

@@ -475,6 +475,20 @@ def _registry_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, data_dir, "camera_registry"), read_table(spark, data_dir, "registry_changes")
 
 
+def registry_topic(spark: SparkSession, data_dir: str, path: str) -> Topic:
+    """The landed registry changes published to their topic."""
+    topic = Topic("iot.camera-registry.changes", path=path)
+    topic.publish(reg.change_records(read_table(spark, data_dir, "registry_changes")))
+    return topic
+
+
+def registry_change_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry changes published to their keyed topic and read back as typed location changes."""
+    session.prepare(spark)
+    topic = registry_topic(spark, data_dir, f"{session.job_dir(spark, 'registry_change_source')}/changes")
+    return reg.read_changes(topic.read(spark))
+
+
 def registry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot from the changelog: latest change per camera, deleted cameras absent."""
     _, changes = _registry_inputs(spark, data_dir)

@@ -60,6 +60,7 @@ SPEED_LOG = StructType([
 
 TABLE_SCHEMAS = {
     "tx_messages": TX_MESSAGES,
+    "tx_fee_messages": TX_MESSAGES,
     "mempool_log": LOG_RECORDS,
     "camera_feed": LOG_RECORDS,
     "camera_reads": CAMERA_READS,

@@ -3,120 +3,104 @@
 A window's slow count compares each of its speeds with the window's own
 average, so a window is only final once all of its speeds are in. No speed may
 be dropped as late, so windows are never closed by a watermark. Instead each
-micro-batch
-
-1. lands its speeds in the speed table, under its batch id;
-2. notes the (segment, minute step) pairs it touched: every window holding one
-   of its speeds has changed;
-3. recomputes exactly those windows from the landed speeds and stores their
-   alerts under its batch id, together with the touched steps;
-4. publishes the alerts to the alert topic.
-
-Every write is keyed by the batch id and overwrites on a retry, and Spark's
-checkpoint replays the same input for a retried batch, so restarts neither
-lose nor change a result. The alert set at any time is, per window, the alerts
-of the latest batch that recomputed that window. The work per batch grows with
-the batch's own speeds and their windows, never with the whole table.
+micro-batch lands its speeds and recomputes exactly the windows that hold one
+of them. New and changed alerts are stored and published, and alerts that no
+longer hold are withdrawn. The work of a batch grows with its own speeds and
+their windows, never with the whole table, and ``snapshots`` makes a restart
+neither lose nor repeat a batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamlake import session
 from streamlake.functions.timecols import bucket
 from streamlake.operators import windows as W
 from streamlake.plans.traffic import alert_records
 from streamlake.schemas import ALERT_COLUMNS
-from streamlake.sources.lake import read_existing
 from streamlake.sources.tables import read_table_stream
 from streamlake.sources.topics import Topic
 from streamlake.streaming.feed import run_available
-
-BATCH_COL = "batch_id"
-STEP_COL = "_step"
-HOUR_COL = "event_hour"
-SPEEDS = f"plate_text string, road_segment_id string, speed_mph double, event_time timestamp, {HOUR_COL} bigint"
-TOUCHED = f"road_segment_id string, {STEP_COL} bigint"
-ALERTS = ("alert_id string, road_segment_id string, window_start timestamp, window_end timestamp, "
-          "avg_speed double, slow_cars bigint, threshold double")
+from streamlake.sources.snapshots import Snapshots, Table, once_per_batch
+
+STEP = "_step"
+ALERT_HOURS = 30 * 24
+ALERTS = Table("alert_id string, road_segment_id string, window_start timestamp, window_end timestamp, "
+               "avg_speed double, slow_cars bigint, threshold double, valid boolean",
+               time="window_start", key="alert_id", keep_hours=ALERT_HOURS)
+# Averages this close are equal: the order of summing may change their last digits.
+SAME_AVERAGE = 1e-9
+
+
+def withdrawn_records(alerts: DataFrame) -> DataFrame:
+    """Alert-topic records telling that alerts no longer hold."""
+    return alerts.select(F.col("road_segment_id").alias("key"),
+                         F.to_json(F.struct("alert_id", F.lit(True).alias("withdrawn"))).alias("value"))
+
+
+def update_alerts(tables: Snapshots, touched: DataFrame, speeds, topic: Topic | None,
+                  window_minutes: int = W.WINDOW_MINUTES, slide_minutes: int = W.SLIDE_MINUTES) -> None:
+    """Recompute the windows that hold a ``touched`` step and store, publish or withdraw the alerts that change.
+
+    ``touched`` holds ``road_segment_id, _step``; ``speeds(lo)`` gives the current speeds from hour ``lo`` on.
+    """
+    seconds, n = slide_minutes * 60, W._span(window_minutes, slide_minutes)
+    first = touched.agg(F.min(STEP)).first()[0]
+    if first is None:
+        return
+    lo = (first - n) * seconds // 3600
+    wins = touched.select("road_segment_id", F.explode(F.sequence(F.col(STEP) - F.lit(n - 1), F.col(STEP))).alias("_w")).distinct()
+    needed = touched.select("road_segment_id", F.explode(
+        F.sequence(F.col(STEP) - F.lit(n - 1), F.col(STEP) + F.lit(n - 1))).alias(STEP)).distinct()
+
+    def recomputed(alerts: DataFrame) -> DataFrame:
+        return (alerts.withColumn("_w", bucket(F.col("window_start"), seconds))
+                .join(wins, ["road_segment_id", "_w"], "left_semi").select(*ALERT_COLUMNS))
+
+    inputs = speeds(lo).withColumn(STEP, bucket(F.col("event_time"), seconds)).join(
+        needed, ["road_segment_id", STEP], "left_semi").drop(STEP)
+    now = recomputed(W.alerts_from_speeds(inputs, window_minutes, slide_minutes))
+    before = recomputed(tables.current("alerts", lo)).select("alert_id", F.struct(*ALERT_COLUMNS).alias("before"))
+    both = now.select("alert_id", F.struct(*ALERT_COLUMNS).alias("now")).join(before, "alert_id", "full_outer")
+    same = ((F.col("now.slow_cars") == F.col("before.slow_cars"))
+            & (F.abs(F.col("now.avg_speed") - F.col("before.avg_speed")) <= SAME_AVERAGE * F.abs("before.avg_speed")))
+    changed = both.where(~F.coalesce(same, F.lit(False))).select(
+        F.coalesce("now", "before").alias("alert"), F.col("now").isNotNull().alias("valid"))
+    stored = tables.add("alerts", changed.select("alert.*", "valid"))
+    if topic is not None:
+        topic.publish(alert_records(stored.where("valid")))
+        topic.publish(withdrawn_records(stored.where("NOT valid")))
 
 
 class WindowRecompute:
     """``foreachBatch`` function keeping the alert table of a speed stream exact."""
 
-    def __init__(self, out_dir: str, alert_topic: Topic | None = None,
+    def __init__(self, spark: SparkSession, out_dir: str, alert_topic: Topic | None = None,
                  window_minutes: int = W.WINDOW_MINUTES, slide_minutes: int = W.SLIDE_MINUTES):
-        self.out_dir = out_dir
+        self.tables = Snapshots(spark, out_dir, {
+            "speeds": Table("road_segment_id string, speed_mph double, event_time timestamp", time="event_time"), "alerts": ALERTS})
         self.alert_topic = alert_topic
-        self.window_minutes = window_minutes
-        self.slide_minutes = slide_minutes
-        self.span = W._span(window_minutes, slide_minutes)
+        self.minutes = window_minutes, slide_minutes
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        once_per_batch(self.tables, lambda: self.apply(batch), batch_id)
 
-    def path(self, name: str, batch_id: int | None = None) -> str:
-        base = f"{self.out_dir}/{name}"
-        return base if batch_id is None else f"{base}/{BATCH_COL}={batch_id}"
+    def apply(self, batch: DataFrame) -> None:
+        mine = self.tables.add("speeds", W.landed_speeds(batch))
+        touched = mine.select("road_segment_id", bucket(F.col("event_time"), self.minutes[1] * 60).alias(STEP)).distinct()
+        update_alerts(self.tables, touched, lambda lo: self.tables.read("speeds", lo), self.alert_topic, *self.minutes)
 
-    def step(self, ts) -> F.Column:
-        return bucket(ts, self.slide_minutes * 60)
+    def current_alerts(self) -> DataFrame:
+        return self.tables.current("alerts").select(*ALERT_COLUMNS)
 
-    def stored(self, spark: SparkSession, name: str, columns: str) -> DataFrame:
-        """All batches' rows; none before the first batch."""
-        schema = T.StructType.fromDDL(f"{columns}, {BATCH_COL} bigint")
-        found = read_existing(spark, self.path(name), schema)
-        return spark.createDataFrame([], schema) if found is None else found
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        speeds = W.landed_speeds(batch).select("plate_text", "road_segment_id", "speed_mph", "event_time")
-        speeds = speeds.withColumn(HOUR_COL, bucket(F.col("event_time"), 3600))
-        speeds.write.mode("overwrite").partitionBy(HOUR_COL).parquet(self.path("speeds", batch_id))
-        mine = spark.read.schema(SPEEDS).parquet(self.path("speeds", batch_id))
-
-        touched = mine.select("road_segment_id", self.step(F.col("event_time")).alias(STEP_COL)).distinct()
-        touched.write.mode("overwrite").parquet(self.path("touched", batch_id))
-        touched = spark.read.schema(TOUCHED).parquet(self.path("touched", batch_id))
-        hours = mine.agg(F.min(HOUR_COL).alias("lo"), F.max(HOUR_COL).alias("hi")).first()
-        if hours["lo"] is None:
-            return
-
-        n = self.span
-        reach = -(-self.window_minutes // 60)
-        # Windows (by first step) holding a touched step, and the steps their speeds come from.
-        windows = touched.select("road_segment_id", F.explode(
-            F.sequence(F.col(STEP_COL) - F.lit(n - 1), F.col(STEP_COL))).alias("_w")).distinct()
-        needed = touched.select("road_segment_id", F.explode(
-            F.sequence(F.col(STEP_COL) - F.lit(n - 1), F.col(STEP_COL) + F.lit(n - 1))).alias(STEP_COL)).distinct()
-
-        landed = (self.stored(spark, "speeds", SPEEDS).where(F.col(BATCH_COL) <= F.lit(batch_id))
-                  .where(F.col(HOUR_COL).between(hours["lo"] - reach, hours["hi"] + reach))
-                  .withColumn(STEP_COL, self.step(F.col("event_time"))))
-        inputs = landed.join(needed, ["road_segment_id", STEP_COL], "left_semi").drop(STEP_COL, BATCH_COL, HOUR_COL)
-        alerts = W.alerts_from_speeds(inputs, self.window_minutes, self.slide_minutes)
-        alerts = (alerts.withColumn("_w", self.step(F.col("window_start")))
-                  .join(windows, ["road_segment_id", "_w"], "left_semi").drop("_w"))
-        alerts.write.mode("overwrite").parquet(self.path("alerts", batch_id))
-        if self.alert_topic is not None:
-            self.alert_topic.publish(alert_records(spark.read.schema(ALERTS).parquet(self.path("alerts", batch_id))))
-
-    def current_alerts(self, spark: SparkSession) -> DataFrame:
-        """Per window, the alerts of the latest batch that recomputed it."""
-        alerts, touched = self.stored(spark, "alerts", ALERTS), self.stored(spark, "touched", TOUCHED)
-        later = (touched.select("road_segment_id", F.col(BATCH_COL).alias("_later"), F.explode(
-            F.sequence(F.col(STEP_COL) - F.lit(self.span - 1), F.col(STEP_COL))).alias("_w"))
-            .groupBy("road_segment_id", "_w").agg(F.max("_later").alias("_last")))
-        return (alerts.withColumn("_w", self.step(F.col("window_start")))
-                .join(later, ["road_segment_id", "_w"])
-                .where(F.col(BATCH_COL) == F.col("_last"))
-                .select(*ALERT_COLUMNS))
-
-
-def detect(speeds: DataFrame, out_dir: str, checkpoint: str, alert_topic: Topic | None = None) -> WindowRecompute:
-    """Run congestion detection over a speed stream until its input is drained."""
-    job = WindowRecompute(out_dir, alert_topic)
-    run_available(speeds.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint))
+def detect(speeds: DataFrame, out_dir: str, checkpoint: str, alert_topic: Topic | None = None,
+           every: str | None = None) -> WindowRecompute:
+    """Run congestion detection over a speed stream until its input is drained, or for good with ``every``."""
+    job = WindowRecompute(speeds.sparkSession, out_dir, alert_topic)
+    run_available(speeds.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint), every)
     return job
 
 
@@ -125,6 +109,4 @@ def congestion_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     work = session.job_dir(spark, "congestion_alerts_stream")
     topic = Topic("iot.traffic.alerts", path=f"{work}/topics/iot.traffic.alerts")
-    job = detect(read_table_stream(spark, data_dir, "speed_log"), f"{work}/state",
-                 f"{work}/checkpoint", topic)
-    return job.current_alerts(spark)
+    return detect(read_table_stream(spark, data_dir, "speed_log"), f"{work}/state", f"{work}/checkpoint", topic).current_alerts()

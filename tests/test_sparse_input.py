@@ -11,7 +11,7 @@ from streamlake.operators import decode, retention, transactions
 from streamlake.plans import traffic
 from streamlake.sources import lake
 from streamlake.sources.tables import read_table
-from streamlake.streaming.incremental import IncrementalTraffic
+from streamlake.streaming.incremental import IncrementalTraffic, unchanging
 
 START = datetime(2024, 5, 1, 12)
 RECORD = '{{"camera_id": "{}", "event_time": "{}Z", "plate_text": "{}", "confidence": 0.9, "note": "{}"}}'
@@ -48,27 +48,27 @@ def test_long_strings_decode(spark):
 
 
 def test_stream_takes_sparse_and_repeated_batches(spark, registry, scratch_dir):
-    job = IncrementalTraffic(scratch_dir, registry)
+    job = IncrementalTraffic(spark, scratch_dir, lambda: unchanging(registry))
     one, bad = records(spark, [(0, 0, 0, seen("c1", 0))]), records(spark, [(0, 1, 5, "{"), (0, 2, 6, None)])
     for batch_id, batch in enumerate([bad, one, one, bad, one.limit(0)]):
         job(batch, batch_id)
-        assert job.current_alerts(spark).count() == 0
-    assert job.history(spark, "dead-letters", 99).count() == 2
+        assert job.current_alerts().count() == 0
+    assert sorted(r.reason for r in job.dead_topic.read(spark).collect()) == ["malformed", "malformed", "unknown_camera"]
+    assert spark_rows(job.rejections()) == [("malformed", 2), ("unknown_camera", 1)]
 
 
 def test_overlapping_partitions_recompute_only_their_overlap(spark, registry, scratch_dir):
     cameras = [r.camera_id for r in registry.where("road_segment_id IS NOT NULL").orderBy("camera_id").limit(2).collect()]
     first = [(0, i, 3600 * i, seen(cameras[i % 2], 3600 * i)) for i in range(6)]
     second = [(1, 0, 4 * 3600 + 10, seen(cameras[0], 4 * 3600 + 9000)), (1, 1, 6 * 3600, seen(cameras[1], 6 * 3600))]
-    job = IncrementalTraffic(f"{scratch_dir}/stream", registry)
+    job = IncrementalTraffic(spark, f"{scratch_dir}/stream", lambda: unchanging(registry))
     job(records(spark, first), 0)
     job(records(spark, second), 1)
-    again = job.history(spark, "work/staged", 2).where("batch_id = 1")
+    again = job.tables.read("routed").where("batch_id = 1")
     assert again.agg(F.min("arrival_time")).first()[0] == START + timedelta(seconds=4 * 3600 + 10)
     reads = decode.feed_reads(decode.decode_camera_records(records(spark, first + second)))
     want = traffic.stages(reads, registry).routed
-    latest = job.history(spark, "routed", 2).groupBy("read_id").agg(F.max_by(F.struct("event_time", "route"), "batch_id").alias("r"))
-    assert spark_rows(latest.select("r.event_time", "r.route")) == spark_rows(want.select("event_time", "route"))
+    assert spark_rows(job.tables.current("routed").select("event_time", "route")) == spark_rows(want.select("event_time", "route"))
 
 
 def test_rerun_replaces_the_speeds_of_its_dates(spark, scratch_dir):
