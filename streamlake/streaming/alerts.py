@@ -28,8 +28,11 @@ from streamlake.sources.snapshots import Snapshots, Table, once_per_batch
 STEP = "_step"
 ALERT_HOURS = 30 * 24
 ALERTS = Table("alert_id string, road_segment_id string, window_start timestamp, window_end timestamp, "
-               "avg_speed double, slow_cars bigint, threshold double, valid boolean",
+               "avg_speed double, slow_cars bigint, threshold double, valid boolean, change string",
                time="window_start", key="alert_id", keep_hours=ALERT_HOURS)
+# What each batch did to which alert; avg_speed and slow_cars are null once it is withdrawn.
+ALERT_CHANGES = Table("road_segment_id string, window_start timestamp, change string, avg_speed double, slow_cars bigint",
+                      time="window_start", keep_hours=ALERT_HOURS)
 # Averages this close are equal: the order of summing may change their last digits.
 SAME_AVERAGE = 1e-9
 
@@ -66,9 +69,13 @@ def update_alerts(tables: Snapshots, touched: DataFrame, speeds, topic: Topic |
     both = now.select("alert_id", F.struct(*ALERT_COLUMNS).alias("now")).join(before, "alert_id", "full_outer")
     same = ((F.col("now.slow_cars") == F.col("before.slow_cars"))
             & (F.abs(F.col("now.avg_speed") - F.col("before.avg_speed")) <= SAME_AVERAGE * F.abs("before.avg_speed")))
+    change = F.when(F.col("now").isNull(), "withdrawn").when(F.col("before").isNull(), "new").otherwise("updated")
     changed = both.where(~F.coalesce(same, F.lit(False))).select(
-        F.coalesce("now", "before").alias("alert"), F.col("now").isNotNull().alias("valid"))
-    stored = tables.add("alerts", changed.select("alert.*", "valid"))
+        F.coalesce("now", "before").alias("alert"), F.col("now").isNotNull().alias("valid"), change.alias("change"))
+    stored = tables.add("alerts", changed.select("alert.*", "valid", "change"))
+    if "alert-changes" in tables.tables:
+        tables.add("alert-changes", stored.select("road_segment_id", "window_start", "change", *[
+            F.when(F.col("valid"), F.col(c)).alias(c) for c in ("avg_speed", "slow_cars")]))
     if topic is not None:
         topic.publish(alert_records(stored.where("valid")))
         topic.publish(withdrawn_records(stored.where("NOT valid")))
