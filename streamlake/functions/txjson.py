@@ -17,6 +17,12 @@ ENRICHED_FIELDS = ["tx_hash", "tx_time", "total_inputs", "total_outputs"]
 # Variant type names of JSON numbers.
 NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+# How a number beyond a double's range is written, in quotes.
+NO_NUMBER = '^"(-?Infinity|NaN)"$'
+# More digits than a Variant's decimal holds.
+LONG_NUMBER = r"\d{39}"
+LONG_LIMIT = 2.0 ** 63
+
 # Java's Character.isWhitespace: Unicode white space except the no-break spaces.
 BLANK_TEXT = r"^\p{javaWhitespace}*$"
 
@@ -53,7 +59,7 @@ def number_text(value: Column, names: list[str]) -> Column:
     found = F.from_json(value, schema)
     for name in names:
         found = found[name]
-    return found
+    return F.regexp_replace(found, NO_NUMBER, "$1")
 
 
 def lenient_text(v: Column, number: Column) -> Column:
@@ -74,7 +80,9 @@ def strict_string(v: Column) -> Column:
 
 def whole_long(v: Column) -> Column:
     """A JSON number truncated toward zero when it fits a signed 64-bit long, else NULL."""
-    return F.when(kind(v).rlike(NUMBER_KIND), F.try_variant_get(v, "$", "bigint"))
+    double = F.try_variant_get(v, "$", "double")
+    too_large = (kind(v) == "DOUBLE") & ((double >= LONG_LIMIT) | (double < -LONG_LIMIT))
+    return F.when(kind(v).rlike(NUMBER_KIND) & ~too_large, F.try_variant_get(v, "$", "bigint"))
 
 
 def array_length(v: Column) -> Column:
@@ -86,11 +94,20 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(BLANK_TEXT)
 
 
-def set_root_fields(v: Column, fields: dict[str, Column]) -> Column:
+def set_root_fields(v: Column, text: Column, fields: dict[str, Column]) -> Column:
     """JSON text of the root object with ``fields`` set: same-named members are
-    replaced, all others kept, and NULL values written as JSON null."""
+    replaced, all others kept, and NULL values written as JSON null.
+
+    ``v`` is the parsed ``text``. A Variant would round very long numbers, so where the
+    text has any, members that aren't strings are taken from it as they are written.
+    """
     names = list(fields)
     root = F.try_variant_get(v, "$", "map<string,variant>")
     kept = F.map_filter(root, lambda k, _: ~k.isin(names))
     added = F.create_map(*[c for n in names for c in (F.lit(n), fields[n].cast("variant"))])
-    return F.to_json(F.map_concat(kept, added))
+    written = F.from_json(text, "MAP<STRING, STRING>")
+    members = F.transform(F.map_entries(kept), lambda e: F.concat(
+        F.to_json(e["key"].cast("variant")), F.lit(":"),
+        F.when(kind(e["value"]) == "STRING", F.to_json(e["value"])).otherwise(F.coalesce(F.element_at(written, e["key"]), F.lit("null")))))
+    exact = F.concat(F.lit("{"), F.array_join(F.concat(members, F.array(F.substring(F.to_json(added), 2, 1 << 30))), ","))
+    return F.when(text.rlike(LONG_NUMBER), exact).otherwise(F.to_json(F.map_concat(kept, added)))

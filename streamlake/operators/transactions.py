@@ -86,7 +86,7 @@ def enrich(records: DataFrame, value_col: str = "value", keep: list[str] | None
         *keep,
         enriched.alias("enriched"),
         *[F.when(enriched, c).alias(n) for n, c in fields.items()],
-        F.when(enriched, J.set_root_fields(v, fields)).otherwise(F.col("_value")).alias("value_out"),
+        F.when(enriched, J.set_root_fields(v, F.col("_value"), fields)).otherwise(F.col("_value")).alias("value_out"),
     )
     return out.withColumn("tx_time", F.col("tx_time").cast("bigint")) \
         .withColumn("total_inputs", F.col("total_inputs").cast("int")) \

@@ -126,13 +126,16 @@ def run_job(spark: SparkSession, reads: DataFrame, registry: DataFrame | None, o
             locate=None) -> JobOutputs:
     """Run the traffic job over ``reads`` and write all of its outputs under ``out_dir``.
 
-    Running it again over the same folder adds new raw reads, replaces the speeds
-    of the dates it covers, updates the alerts and publishes them again.
+    Running it again over the same folder adds the reads that are new and computes
+    everything from all stored reads, so several runs end with the outputs of one run
+    over all reads. Only alerts that are new or changed are published, and alerts that
+    no longer hold leave the alert table. ``streaming.incremental`` does the same with
+    work that follows the new reads alone.
     """
     session.prepare(spark)
     raw = lake.append_new(spark, reads.withColumn("event_date", utc_date(F.col("event_time"))),
                           f"{out_dir}/lake/raw/camera-events", ["read_id"], "event_date")
-    st = stages(reads, registry, locate=locate)
+    st = Stages(routing.route_reads(raw.select(*READ_COLUMNS), registry, locate=locate))     # raw holds each read once
     work = f"{out_dir}/work/{lake.new_version()}"
     st.routed.write.parquet(f"{work}/routed")
     routed = Stages(spark.read.parquet(f"{work}/routed"))
@@ -147,10 +150,11 @@ def run_job(spark: SparkSession, reads: DataFrame, registry: DataFrame | None, o
     speeds = store_speeds(spark, sightings.plausible(pairs), out_dir)
 
     alerts = windows.alerts_from_speeds(speeds.drop("event_date"))
-    stored = lake.upsert(spark, alerts.withColumn("alert_date", utc_date(F.col("window_end"))),
-                         f"{out_dir}/lake/enriched/alerts", "alert_id", "alert_date")
+    before, stored = lake.replace_table(spark, alerts.withColumn("alert_date", utc_date(F.col("window_end"))),
+                                        f"{out_dir}/lake/enriched/alerts", "alert_date")
     alert_topic = Topic("iot.traffic.alerts", path=f"{out_dir}/topics/iot.traffic.alerts")
-    alert_topic.publish(alert_records(stored))
+    known = ["alert_id", "avg_speed", "slow_cars"]
+    alert_topic.publish(alert_records(stored if before is None else stored.join(before.select(*known), known, "left_anti")))
 
     counters = routing.rejection_counts(routed.routed, pairs, sightings.MAX_PLAUSIBLE_MPH)
     counters.write.parquet(f"{work}/rejections")

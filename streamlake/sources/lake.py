@@ -1,12 +1,13 @@
 """Date-partitioned lake tables written idempotently without deleting data.
 
-Three write modes:
+Four write modes:
 
 * ``append_new`` appends only rows whose key the table does not hold yet. The
   anti-join against existing rows also joins on the partition column, so
   dynamic partition pruning reads only the partitions being written.
 * ``replace_partitions`` writes a new version of every partition the rows fall
   in; ``read_partitions`` reads each partition's newest version.
+* ``replace_table`` writes a new version of the whole table.
 * ``upsert`` appends a new version of each row; ``read_latest`` resolves the
   table to the newest version per key (merge on read).
 
@@ -71,6 +72,17 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, partitio
     return table.join(newest, same[0] & same[1], "left_semi").drop(VERSION_COL)
 
 
+def replace_table(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> tuple[DataFrame | None, DataFrame]:
+    """Store ``rows`` in place of the whole table; return what it held before, if it existed, and what it holds now."""
+    version = new_version()
+    versioned = rows.withColumn(VERSION_COL, F.lit(version))
+    stored = read_existing(spark, path, versioned.schema)
+    last = stored.agg(F.max(VERSION_COL)).first()[0] if stored is not None else None
+    versioned.write.mode("append").partitionBy(VERSION_COL, partition_col).parquet(path)
+    now = spark.read.schema(versioned.schema).parquet(path).where(F.col(VERSION_COL) == version).drop(VERSION_COL)
+    return None if last is None else stored.where(F.col(VERSION_COL) == last).drop(VERSION_COL), now
+
+
 def upsert(spark: SparkSession, rows: DataFrame, path: str, key: str, partition_col: str) -> DataFrame:
     """Write a new version of each row; earlier versions of a key are superseded."""
     versioned = rows.dropDuplicates([key]).withColumn(VERSION_COL, F.lit(new_version()))

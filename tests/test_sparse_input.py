@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from frames import spark_rows
+from frames import same, spark_rows
 from streamlake import schemas, session
 from streamlake.operators import decode, retention, transactions
 from streamlake.plans import traffic
@@ -101,3 +101,15 @@ def test_camera_that_stops_has_an_open_gap(spark, scratch_dir):
                                 "confidence double, arrival_time timestamp").write.parquet(f"{scratch_dir}/camera_reads.parquet")
     gap, = traffic.camera_read_gaps(spark, scratch_dir).collect()
     assert (gap.camera_id, gap.gap_end, gap.gap_seconds) == ("c2", None, 30 * 60.0)
+
+
+def test_two_half_day_runs_equal_one(spark, sf_tiny, scratch_dir):
+    reads, registry = traffic.inputs(spark, sf_tiny)
+    noon = reads.agg(F.percentile_approx(F.unix_micros("arrival_time"), 0.5)).first()[0]
+    whole = traffic.run_job(spark, reads, registry, f"{scratch_dir}/whole")
+    for part in (reads.where(F.unix_micros("arrival_time") < noon), reads, reads):
+        twice = traffic.run_job(spark, part, registry, f"{scratch_dir}/twice")
+    for name in ("alerts", "speeds", "counters", "raw", "dead_letters"):
+        assert same(spark_rows(getattr(twice, name)), spark_rows(getattr(whole, name).select(*getattr(twice, name).columns))), name
+    published = twice.alert_topic.read(spark)
+    assert published.count() == published.distinct().count() >= twice.alerts.count()

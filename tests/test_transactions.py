@@ -8,8 +8,13 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 import txoracle as O
+from streamlake import session
+from streamlake.operators import transactions
 from streamlake.plans import transactions as T
+from streamlake.sources import logs
 
 
 def table(data_dir: str, name: str):
@@ -155,3 +160,25 @@ def test_admission_edge_rows(spark):
     got = {r.msg_id: (r.outcome, r.key) for r in with_admission(df).collect()}
     assert got == {i: (o, k) for i, _, o, k in EDGE_MESSAGES}
     assert got == {i: O.admission(v) for i, v, _, _ in EDGE_MESSAGES}
+
+
+def test_numbers_beyond_usual_ranges(spark):
+    session.prepare(spark)
+    long = "12345678901234567890123456789012345678901"
+    texts = [f'{{"op":"utx","n":{long},"s":"{long}","q\\"":null,"tx_hash":1,"x":{{"hash":"h","v":[{long}],"time":9.223372036854775808e18}}}}',
+             '{"op":"utx","x":{"hash":1e400,"time":-9.223372036854775808e18}}', '{"op":"utx","x":{"hash":"\\"Infinity\\"","time":-1e30}}']
+    records = spark.createDataFrame(list(enumerate(texts)), "msg_id bigint, value string")
+    assert [r.key for r in transactions.admit(records).orderBy("msg_id").collect()] == ["h", "Infinity", '"Infinity"']
+    first, second, third = transactions.enrich(records).orderBy("msg_id").collect()
+    assert json.loads(first.value_out) == {**json.loads(texts[0]), "tx_hash": "h", "tx_time": None, "total_inputs": 0, "total_outputs": 0}
+    assert (first.tx_time, second.tx_time, third.tx_time) == (None, -2 ** 63, None)
+
+
+def test_archive_files_hold_at_most_a_hundred_records_and_reruns_add_none(spark, scratch_dir):
+    rows = spark.range(1050).selectExpr("CAST(id % 3 AS INT) AS partition", "id AS offset", "timestamp'2024-05-01' AS timestamp",
+                                        "'k' AS key", "IF(id % 7 = 0, NULL, concat('line\n', id)) AS value")
+    for _ in range(2):
+        stored = logs.archive(spark, rows.unionByName(rows.limit(9)), scratch_dir + "/raw")
+        assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.select("partition", "offset", "value").collect()))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) == 1050
