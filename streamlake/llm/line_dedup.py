@@ -96,20 +96,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_lines: int = 2
     """``docs`` without repeated runs of at least ``min_lines`` lines or one line of at least ``long_line`` words.
 
     They are deleted from ``text``; ``n_chars``, if there, follows.
-    The last column, ``removed_lines``, counts the deleted lines.
+    The last column, ``removed_lines``, counts the deleted lines; it replaces one of that name.
+    Rows with equal doc_id are taken for one document, and lose the same lines.
     """
-    names = docs.columns
-    found = repeated_lines(spark, docs, min_lines, long_line).select(F.col("doc_id").alias("of"), F.col("lines").alias("gone_lines"))
-    joined = docs.join(found, F.col("doc_id") == F.col("of"), "left")
+    names = [c for c in docs.columns if c != "removed_lines"]
+    taken = "_" * max(map(len, names))              # longer than every column's name
+    found = repeated_lines(spark, docs, min_lines, long_line).select(F.col("doc_id").alias(f"of{taken}"), F.col("lines").alias(f"gone{taken}"))
+    of, gone = map(F.col, found.columns)
+    joined = docs.select(names).join(found, F.col("doc_id") == of, "left")
     lines = F.split("text", "\n")
     # the stretches between deleted lines, so that a long text is cut in one pass
     stretches = F.transform(
-        F.arrays_zip(F.concat(F.array(F.lit(-1)), F.col("gone_lines")).alias("after"),
-                     F.concat(F.col("gone_lines"), F.array(F.size(lines))).alias("until")),
+        F.arrays_zip(F.concat(F.array(F.lit(-1)), gone).alias("after"),
+                     F.concat(gone, F.array(F.size(lines))).alias("until")),
         lambda s: F.slice(lines, s["after"] + 2, s["until"] - s["after"] - 1))
-    kept = F.when(F.col("of").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    kept = F.when(of.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(stretches), "\n"))
     cut = joined.select(*[kept.alias(c) if c == "text" else F.col(c) for c in names],
-                        F.coalesce(F.size("gone_lines"), F.lit(0)).alias("removed_lines"))
+                        F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"))
     if "n_chars" not in names:
         return cut
     length = F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text"))

@@ -10,6 +10,8 @@ is small.
 The model is fitted on at most ``max_rows`` labelled texts, those of smallest
 hashed doc_id; everything else covers all rows. A null or empty text has no
 features and gets the score of the bias alone. Null labels are not learned from.
+Without any labelled text nothing is known to be toxic, and every score is 0.
+Repeated rows are scored each, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ EPOCHS = 5
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 8.0, 1.0
 PUNCTUATION = b".,;:!?\"'()[]{}*-_"
 THRESHOLD = 0.3
+NEVER = -500.0              # a bias that outweighs everything
 
 
 def features(text: str | None) -> np.ndarray:
@@ -76,7 +79,8 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")       # max_rows ids at most
     one = texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").select("text", "label")
     model = np.zeros((1 << BITS) + 1)
-    for r in one.mapInArrow(learn, "at long, weight double").collect():             # a row per place at most
+    learned = one.mapInArrow(learn, "at long, weight double").collect()             # a row per place at most
+    for r in learned or [{"at": -1, "weight": NEVER}]:
         model[r["at"]] = r["weight"]
     return model
 
