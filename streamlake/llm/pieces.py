@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,20 +38,21 @@ class Pieces:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
         self.score: dict[str, float] = {}
-        self.data: list[bytes] = []
+        data = []
         self.byte_ids = [0] * 256
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
                 value = int(piece[3:5], 16)
                 self.byte_ids[value] = i
-                self.data.append(bytes([value]))
+                data.append(bytes([value]))
             elif sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i):
-                self.data.append(b"")
+                data.append(b"")
             else:
                 piece = piece.replace(MARK, " ")
                 self.ids[piece], self.score[piece] = i, sp.get_score(i)
-                self.data.append(piece.encode())
+                data.append(piece.encode())
+        self.bytes = pa.array(data, pa.binary())
         self.longest = max(map(len, self.ids), default=1)
         joined = any("\n" in p and len(p) > 1 for p in self.ids)
         self.words = re.compile(r" *[^ ]+| +" if joined else r"\n| *[^ \n]+| +")
@@ -100,13 +102,15 @@ class Pieces:
         split = [None if t is None else self.words.findall(" " + t) if t else [] for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.learn(sorted({w for words in split if words for w in words} - self.known.keys()))
         known = self.known
+        self.learn(sorted({w for words in split if words for w in words if w not in known}))
         return [None if words is None else np.array([i for w in words for i in known[w]], dtype=np.int32) for words in split]
 
-    def decode(self, ids: list[int] | None) -> str | None:
-        data = self.data
-        return None if ids is None else b"".join([data[i] for i in ids]).decode(errors="replace")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that the ids of each row stand for, after the space that every text but an empty one begins with."""
+        found = self.bytes.take(ids.flatten())                      # lies in one piece, in the order of the ids
+        ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy()))[ids.offsets.to_numpy()].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2] or pa.py_buffer(b"")])
 
 
 def read_model(path: str) -> bytes:
@@ -146,7 +150,9 @@ def decode(spark: SparkSession, encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(sent.value)
         for batch in (part for whole in batches for part in small_parts(whole)):
-            texts = [pieces.decode(ids) for ids in batch.column("ids").to_pylist()]
+            ids = pa.array(batch.column("ids").to_pylist(), pa.list_(pa.int32()))       # with offsets of its own
+            texts = [text.decode(errors="replace")[1:] if given else None
+                     for text, given in zip(pieces.decode(ids).to_pylist(), ids.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
 
@@ -160,11 +166,10 @@ def round_trips(spark: SparkSession, docs: DataFrame, model: bytes) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(sent.value)
         for batch in (part for whole in batches for part in small_parts(whole)):
-            texts = batch.column("text").to_pylist()
-            ids = pieces.encode(texts)
-            same = [pieces.decode(None if i is None else i.tolist()) == t for i, t in zip(ids, texts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
-                names=["doc_id", "ids", "same"])
+            texts = batch.column("text")
+            ids = pa.array(pieces.encode(texts.to_pylist()), pa.list_(pa.int32()))
+            spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+            same = pc.fill_null(pc.equal(pieces.decode(ids), spaced.cast(pa.binary())), True)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, same], names=["doc_id", "ids", "same"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, same boolean")
