@@ -107,7 +107,8 @@ def track(located: DataFrame, out: str, checkpoint: str, every: str | None = Non
 def plate_speeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds between consecutive sightings, from state kept per plate: those final at the end of the reads."""
     work = session.job_dir(spark, "plate_speeds_stream")
-    snapshot_stages(spark, data_dir).located.write.parquet(f"{work}/located")
-    located = spark.read.parquet(f"{work}/located")
-    track(spark.readStream.schema(located.schema).parquet(f"{work}/located"), f"{work}/speeds", f"{work}/checkpoint")
-    return spark.read.schema("read_id string, plate_text string, road_segment_id string, speed_mph double, event_time timestamp").parquet(f"{work}/speeds")
+    stages = snapshot_stages(spark, data_dir)
+    stages.located.write.parquet(f"{work}/located")
+    located = spark.readStream.schema(stages.located.schema).parquet(f"{work}/located")
+    track(located, f"{work}/speeds", f"{work}/checkpoint")
+    return spark.read.schema(stages.pair_speeds().schema).parquet(f"{work}/speeds")

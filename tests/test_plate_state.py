@@ -35,3 +35,11 @@ def test_order_ties_and_expiry(spark, scratch_dir):
     found = spark.read.parquet(f"{scratch_dir}/pairs")
     assert {r.read_id: r.prev_read_id for r in found.collect()} == {"a": None, "b": "a", "c": "b", "d": None}
     assert [r.read_id for r in sightings.speeds(found).collect()] == ["c"]
+
+
+def test_query_gives_the_final_speeds(spark, odd_dir):
+    last = traffic.snapshot_stages(spark, odd_dir).located.agg(F.max("event_time")).first()[0]
+    final = F.lit(last - timedelta(seconds=31))
+    got, want = (sorted(tuple(r) for r in q(spark, odd_dir).where(F.col("event_time") < final).collect())
+                 for q in (plate_state.plate_speeds_stream, traffic.stateful_speed))
+    assert got == want and want
