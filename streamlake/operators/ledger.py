@@ -97,3 +97,39 @@ def double_spends(inputs: DataFrame) -> DataFrame:
         F.count("*").alias("transactions"), F.min("by").alias("first"), F.max("by").alias("last"))
     return found.select(*coin, "transactions", F.col("first.tx_hash").alias("first_tx_hash"), F.col("last.tx_hash").alias("last_tx_hash"),
                         F.col("first.received_at").alias("first_received"), F.col("last.received_at").alias("last_received"))
+
+
+def parent_links(transactions: DataFrame, inputs: DataFrame) -> DataFrame:
+    """``node, next``: every transaction and each other one whose coins it spends, by the ids of their first messages."""
+    made = transactions.select(F.col("tx_index").alias("spent_tx_index"), F.col("msg_id").alias("next"))
+    return inputs.select(F.col("msg_id").alias("node"), "spent_tx_index").distinct().join(made, "spent_tx_index").where(
+        "node != next").select("node", "next").distinct()
+
+
+def packages(transactions: DataFrame, links: DataFrame, needed: DataFrame) -> DataFrame:
+    """Fee and size of each transaction together with all that it needs (``root, node``, itself included)."""
+    priced = F.expr("fee >= 0 AND size > 0")
+    part = transactions.select(F.col("msg_id").alias("node"), *(F.when(priced, F.col(c)).otherwise(0.0).alias(c) for c in ("fee", "size")),
+                               F.when(priced, 0).otherwise(1).alias("unpriced"))
+    whole = needed.join(part, "node").groupBy(F.col("root").alias("msg_id")).agg(
+        (F.count("*") - 1).alias("ancestors"), F.sum("unpriced").alias("unpriced"), F.sum("fee").alias("package_fee"), F.sum("size").alias("package_size"))
+    parents = links.groupBy(F.col("node").alias("msg_id")).agg(F.count("*").alias("parents"))
+    return transactions.select("tx_hash", "msg_id").join(whole, "msg_id").join(parents, "msg_id", "left").select(
+        "tx_hash", F.coalesce("parents", F.lit(0)).alias("parents"), "ancestors", "unpriced", "package_fee", "package_size",
+        F.when(F.col("package_size") > 0, F.col("package_fee") / F.col("package_size")).alias("package_rate"))
+
+
+def competing(inputs: DataFrame) -> DataFrame:
+    """``msg_id`` of the transactions that spend a coin which another one spends too."""
+    coin = ["spent_tx_index", "spent_n"]
+    return inputs.join(double_spends(inputs).select(*coin), coin, "left_semi").select("msg_id").distinct()
+
+
+def unspent(transactions: DataFrame, inputs: DataFrame, outputs: DataFrame, at_risk: DataFrame) -> DataFrame:
+    """The coins that no transaction spends; ``contested`` if theirs is among ``at_risk`` (``msg_id``)."""
+    spent = inputs.select(F.col("spent_tx_index").alias("tx_index"), F.col("spent_n").alias("position")).distinct()
+    risk = at_risk.select("msg_id", F.lit(True).alias("contested"))
+    made = transactions.select("msg_id", "tx_index").join(risk, "msg_id", "left")
+    coins = outputs.select("tx_hash", "msg_id", "position", "address", "value").join(made, "msg_id")
+    return coins.join(spent, ["tx_index", "position"], "left_anti").select(
+        "tx_hash", "position", "address", "value", F.coalesce("contested", F.lit(False)).alias("contested"))

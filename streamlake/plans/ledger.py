@@ -10,6 +10,7 @@ from streamlake.functions.timecols import utc_date
 from streamlake.operators import ledger
 from streamlake.operators.components import contracted_components
 from streamlake.operators.quantiles import exact_quantiles
+from streamlake.operators.reach import reach
 from streamlake.sources.snapshots import Snapshots, Table
 from streamlake.sources.tables import read_table
 
@@ -108,3 +109,35 @@ def fee_rates(transactions: DataFrame) -> DataFrame:
 def tx_fee_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the network charges per byte, hour by hour."""
     return fee_rates(loaded(spark, data_dir, "tx_fee_rate_hourly")[0].read("transactions"))
+
+
+def parent_links(spark: SparkSession, tables: Snapshots, work: str) -> DataFrame:
+    ledger.parent_links(tables.read("transactions"), tables.read("inputs")).write.parquet(f"{work}/links")
+    return spark.read.parquet(f"{work}/links")
+
+
+def ancestor_packages(spark: SparkSession, tables: Snapshots, work: str) -> DataFrame:
+    """What each transaction builds on, and the fee rate of it all together."""
+    transactions, links = tables.read("transactions"), parent_links(spark, tables, work)
+    itself = transactions.select(F.col("msg_id").alias("root"), F.col("msg_id").alias("node"))
+    return ledger.packages(transactions, links, reach(itself, links, f"{work}/needed"))
+
+
+def spendable_coins(spark: SparkSession, tables: Snapshots, work: str) -> DataFrame:
+    """Coins still to be spent; contested if they rest on a transaction that competes for a coin."""
+    inputs, links = tables.read("inputs"), parent_links(spark, tables, work)
+    competing = ledger.competing(inputs).select(F.lit(0).alias("root"), F.col("msg_id").alias("node"))
+    resting = reach(competing, links.select(F.col("next").alias("node"), F.col("node").alias("next")), f"{work}/resting")
+    return ledger.unspent(tables.read("transactions"), inputs, tables.read("outputs"), resting.select(F.col("node").alias("msg_id")))
+
+
+def tx_ancestor_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unconfirmed transaction must wait for, with the fee rate that a miner gets for the whole chain."""
+    tables, work = loaded(spark, data_dir, "tx_ancestor_packages")
+    return ancestor_packages(spark, tables, f"{work}/packages")
+
+
+def tx_spendable_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which received payments can still be spent, and which of them may vanish."""
+    tables, work = loaded(spark, data_dir, "tx_spendable_coins")
+    return spendable_coins(spark, tables, f"{work}/coins")

@@ -13,6 +13,7 @@ from frames import diff, same, rows, spark_rows
 from streamlake import session
 from streamlake.operators import ledger
 from streamlake.operators.components import contracted_components
+from streamlake.operators.reach import reach
 from streamlake.plans import ledger as plans
 
 START = datetime(2026, 3, 2, 6, 59)
@@ -161,3 +162,61 @@ def test_components_of_paths_stars_and_nothing(spark, scratch_dir):
     found = contracted_components(spark, spark.createDataFrame(edges, "src int, dst int"), f"{scratch_dir}/some")
     assert {r.vertex: r.component for r in found.collect()} == {**{i: 0 for i in range(61)}, **{i: 100 for i in (*range(100, 200), 1000)}}
     assert contracted_components(spark, spark.createDataFrame([], "src int, dst int"), f"{scratch_dir}/none").count() == 0
+
+
+def ancestry(first):
+    """Parents and all ancestors per transaction, by walking the links one by one."""
+    made = defaultdict(set)
+    for tx, (_, _, x) in first.items():
+        if whole(x.get("tx_index")) is not None:
+            made[x["tx_index"]].add(tx)
+    parents = {tx: set() for tx in first}
+    for tx, side, _, _, _, index, _, _ in coin_rows(first):
+        if side == "input" and index is not None:
+            parents[tx] |= made[index] - {tx}
+    ancestors = {}
+    for tx in first:
+        seen, left = {tx}, [tx]
+        while left:
+            new = parents[left.pop()] - seen
+            seen |= new
+            left += new
+        ancestors[tx] = seen - {tx}
+    return parents, ancestors
+
+
+def test_ancestor_packages(spark, feed):
+    first, tables, work = feed
+    parents, ancestors = ancestry(first)
+    want = []
+    for tx in first:
+        xs = [first[t][2] for t in {tx} | ancestors[tx]]
+        priced = [(x["fee"], x["size"]) for x in xs if all(type(x.get(n)) in (int, float) for n in ("fee", "size")) and x["fee"] >= 0 and x["size"] > 0]
+        fee, size = (float(sum(p[i] for p in priced)) for i in (0, 1))
+        want.append((tx, len(parents[tx]), len(ancestors[tx]), len(xs) - len(priced), fee, size, fee / size if size else None))
+    got = spark_rows(plans.ancestor_packages(spark, tables, f"{work}/packages"))
+    assert same(got, rows(want)), diff(got, rows(want))
+
+
+def test_spendable_coins(spark, feed):
+    first, tables, work = feed
+    _, ancestors = ancestry(first)
+    coins, spenders = coin_rows(first), defaultdict(set)
+    for tx, side, _, _, _, index, n, _ in coins:
+        if side == "input" and index is not None and n is not None:
+            spenders[index, n].add(tx)
+    competing = set().union(*(by for by in spenders.values() if len(by) > 1))
+    want = [(tx, position, address, value, not competing.isdisjoint({tx} | ancestors[tx])) for tx, side, position, address, value, *_ in coins
+            if side == "output" and (whole(first[tx][2].get("tx_index")), position) not in spenders]
+    got = spark_rows(plans.spendable_coins(spark, tables, f"{work}/coins"))
+    assert same(got, rows(want)), diff(got, rows(want))
+
+
+def test_reach_over_long_chains_and_cycles(spark, scratch_dir):
+    links = [(i, i + 1) for i in range(100)] + [(200, 201), (201, 202), (202, 200), (202, 203), (300, 300)]
+    start = [(i, i) for i in (0, 90, 100, 200, 300)]
+    found = reach(spark.createDataFrame(start, "root int, node int"), spark.createDataFrame(links, "node int, next int"), f"{scratch_dir}/some").collect()
+    want = {(r, n) for r in (0, 90, 100) for n in range(r, 101)} | {(200, n) for n in range(200, 204)} | {(300, 300)}
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+    none = spark.createDataFrame([], "root int, node int")
+    assert reach(none, spark.createDataFrame(links, "node int, next int"), f"{scratch_dir}/none").count() == 0
