@@ -8,7 +8,8 @@ that list, so it never searches the folders of earlier batches:
 * a batch that was committed before a restart is not applied again;
 * once an hour of a table has more than ``merge_at`` files, the commit merges them into
   one and drops superseded rows. A batch so opens a bounded number of files for every
-  hour it reaches back, however long the stream has run.
+  hour it reaches back, however long the stream has run;
+* ``compact`` merges the small files of tables that are only appended to, by size.
 
 Rows carry the id of their batch, and of rows with equal keys the newest counts. A
 folder of tables belongs to one job, and to one checkpoint of a stream. Files that are no longer live stay
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from streamlake.sources.lake import read_existing
 BATCH = "batch_id"
 HOUR = "hour"
 MERGE_AT = 8
+FILE_BYTES = 128 << 20
+MERGED = "merged-"      # marks the folders of files that compaction wrote
 LIVE = "name string, hour bigint, batch bigint, file string"
 
 
@@ -45,12 +48,14 @@ class Table:
     """``time`` names the column whose UTC date and hour part the table; without it, the table has one part.
 
     Rows with a false ``valid`` column withdraw their key. ``keep_hours`` before the newest hour stay live.
+    A part holds ``part_hours``, and files are merged within parts.
     """
 
     columns: str
     time: str | None = None
     key: str | None = None
     keep_hours: int | None = None
+    part_hours: int = 1
 
     @property
     def schema(self) -> T.StructType:
@@ -93,22 +98,23 @@ class Snapshots:
 
     def frame(self, name: str, files: list[str]) -> DataFrame:
         schema = self.tables[name].schema
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*files)
-                .select(*schema.names))
+        return self.opened(name, files).select(*schema.names) if files else self.spark.createDataFrame([], schema)
+
+    def opened(self, name: str, files: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.tables[name].schema).option("basePath", f"{self.root}/{name}").parquet(*files)
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` into the table and read them back."""
         return self.frame(name, self.put(name, rows.withColumn(BATCH, F.lit(self.batch_id).cast("bigint"))))
 
-    def put(self, name: str, rows: DataFrame) -> list[str]:
+    def put(self, name: str, rows: DataFrame, kind: str = "") -> list[str]:
         table = self.tables[name]
         written = T.StructType.fromDDL(table.columns).names
-        parts = ([utc_date(F.col(table.time)).alias("date"), hour_of(table.time).alias(HOUR)] if table.time
+        parts = ([utc_date(F.col(table.time)).alias("date"), (hour_of(table.time) - F.pmod(hour_of(table.time), F.lit(table.part_hours))).alias(HOUR)] if table.time
                  else [F.lit("1970-01-01").cast("date").alias("date"), F.lit(0).cast("bigint").alias(HOUR)])
-        path = f"{self.root}/{name}/written={self.batch_id}-{uuid.uuid4().hex}"
-        rows.select(*written, BATCH, *parts).hint("rebalance", HOUR).write.partitionBy("date", HOUR).parquet(path)
+        path = f"{self.root}/{name}/written={kind}{self.batch_id}-{uuid.uuid4().hex}"
+        placed = rows.select(*written, BATCH, *parts)
+        (placed if kind == MERGED else placed.hint("rebalance", HOUR)).write.partitionBy("date", HOUR).parquet(path)
         files = self.spark.read.schema(table.schema).parquet(path).inputFiles()
         self.live += [(name, int(re.search(rf"/{HOUR}=(-?\d+)/", file)[1]), self.batch_id, file) for file in files]
         return files
@@ -122,7 +128,7 @@ class Snapshots:
         """Live rows of the hours from ``lo`` to ``hi``; with ``before``, only those of earlier batches."""
         self.open_newest()
         return self.frame(name, [file for of, hour, batch, file in self.live or [] if of == name
-                                 and (lo is None or hour >= lo) and (hi is None or hour <= hi) and not (before and batch == self.batch_id)])
+                                 and (lo is None or hour + self.tables[name].part_hours > lo) and (hi is None or hour <= hi) and not (before and batch == self.batch_id)])
 
     def newest(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.tables[name]
@@ -135,6 +141,43 @@ class Snapshots:
         """The newest row of each key, unless it was withdrawn."""
         return self.newest(name, self.read(name, lo, before=before))
 
+    def files(self, name: str) -> Counter:
+        """How many files a reader opens, by the first hour of each part."""
+        self.open_newest()
+        return Counter(hour for of, hour, *_ in self.live or [] if of == name)
+
+    def compact(self, name: str, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files, as a batch of its own; only for tables without keys.
+
+        A part with less than ``file_bytes`` gets a single file. Of larger parts, files under
+        half that size are merged into files of about ``file_bytes`` or more. Parts
+        that got no rows since they were last merged stay as they are. Readers go on with the old
+        files until the merged ones are committed, so a job stopped midway changes nothing.
+        """
+        self.begin_next()
+        live = [(hour, file) for of, hour, _, file in self.live if of == name]
+        grown = {hour for hour, file in live if f"/written={MERGED}" not in file}
+        files = [file for hour, file in live if hour in grown]
+        if not files:
+            return
+        held = self.opened(name, files).select(HOUR, F.col("_metadata.file_path"), F.col("_metadata.file_size")).distinct().collect()
+        listed = {file.rpartition("/written=")[2]: file for file in files}        # the two spell a path's beginning differently
+        total, small = Counter(), defaultdict(dict)
+        for hour, _, size in held:
+            total[hour] += size
+        for hour, file, size in held:
+            if total[hour] < file_bytes or size * 2 < file_bytes:
+                small[hour][listed[file.rpartition("/written=")[2]]] = size
+        slots = {hour: max(1, sum(sizes.values()) // file_bytes) for hour, sizes in small.items() if len(sizes) > 1}
+        if not slots:
+            return
+        gone = {file for hour in slots for file in small[hour]}
+        rows, self.live = self.frame(name, sorted(gone)), [f for f in self.live if f[3] not in gone]
+        parts = self.spark.createDataFrame(list(slots.items()), f"{HOUR} bigint, slots bigint")
+        spread = F.pmod(F.xxhash64(*T.StructType.fromDDL(self.tables[name].columns).names), F.col("slots"))
+        self.put(name, rows.join(F.broadcast(parts), HOUR).repartition(sum(slots.values()), HOUR, spread), MERGED)
+        self.commit()
+
     def commit(self) -> None:
         """Merge crowded hours, let expired ones go and make this batch's files live, all at once."""
         for name, table in self.tables.items():
