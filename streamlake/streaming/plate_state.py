@@ -27,6 +27,8 @@ from streamlake.streaming.feed import run_available
 # A read is on time up to and including 30 seconds behind the newest, but a stream drops
 # reads that equal its watermark.
 DELAY = "31 seconds"
+STORE = "spark.sql.streaming.stateStore.providerClass"
+# The only state store that has timers.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SIGHTING = "at bigint, read_id {id}, camera_id string, latitude double, longitude double, road_segment_id string"
 FIELDS = ["at", "read_id", "camera_id", "latitude", "longitude", "road_segment_id"]
@@ -99,9 +101,13 @@ def track(located: DataFrame, out: str, checkpoint: str, every: str | None = Non
     Drains the input, or runs on with ``every``, such as ``"60 seconds"``.
     """
     spark = located.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)       # the only store with timers
     speeds = sightings.speeds(previous_sightings(located))
-    run_available(speeds.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint), every)
+    usual = spark.conf.get(STORE)
+    spark.conf.set(STORE, ROCKSDB)
+    try:
+        run_available(speeds.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint), every)
+    finally:
+        spark.conf.set(STORE, usual)
 
 
 def plate_speeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:

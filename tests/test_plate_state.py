@@ -23,14 +23,16 @@ def test_restarted_stream_gives_the_batch_speeds(spark, sf_tiny, scratch_dir):
     assert len(got) == len(want) > 100 and set(got) == want
 
 
-def test_order_ties_and_expiry(spark, scratch_dir):
+def test_order_ties_and_expiry(spark, scratch_dir, request):
     start = datetime(2024, 5, 1, 12)
     made_up = [("c", "P", "cam3", 7190), ("a", "P", "cam1", 0), ("b", "P", "cam2", 0), ("d", "P", "cam1", 7190 + 7200), ("e", "Q", "cam1", 90_000)]
     reads = spark.createDataFrame([(i, p, c, start + timedelta(seconds=s), 40.0, -74.0 + len(i) / 100, "seg") for i, p, c, s in made_up],
                                   "read_id string, plate_text string, camera_id string, event_time timestamp, latitude double, longitude double, road_segment_id string")
     reads.write.parquet(f"{scratch_dir}/reads")
     pairs = plate_state.previous_sightings(spark.readStream.schema(reads.schema).parquet(f"{scratch_dir}/reads"))
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", plate_state.ROCKSDB)
+    usual = spark.conf.get(plate_state.STORE)
+    request.addfinalizer(lambda: spark.conf.set(plate_state.STORE, usual))
+    spark.conf.set(plate_state.STORE, plate_state.ROCKSDB)
     plate_state.run_available(pairs.writeStream.format("parquet").option("path", f"{scratch_dir}/pairs").option("checkpointLocation", f"{scratch_dir}/c"))
     found = spark.read.parquet(f"{scratch_dir}/pairs")
     assert {r.read_id: r.prev_read_id for r in found.collect()} == {"a": None, "b": "a", "c": "b", "d": None}
