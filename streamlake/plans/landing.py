@@ -22,8 +22,9 @@ def raw_reads(spark: SparkSession, root: str) -> Snapshots:
 
 def land_hourly(spark: SparkSession, reads: DataFrame, root: str, work: str) -> None:
     """Add distinct reads in the order of their arrival, one write per hour that holds any."""
-    reads.withColumn("arrived", hour_of("arrival_time")).repartition("arrived").write.partitionBy("arrived").parquet(f"{work}/arrivals")
-    arrivals = spark.read.parquet(f"{work}/arrivals")
+    arrivals = reads.withColumn("arrived", hour_of("arrival_time"))
+    arrivals.repartition("arrived").write.partitionBy("arrived").parquet(f"{work}/arrivals")
+    arrivals = spark.read.schema(arrivals.schema).parquet(f"{work}/arrivals")
     for hour, in arrivals.select("arrived").distinct().orderBy("arrived").collect():
         table = raw_reads(spark, root)
         table.begin_next()
@@ -40,6 +41,7 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_reads(spark, root).compact("reads")
     table = raw_reads(spark, root)
     after = table.files("reads")
-    files = spark.createDataFrame([(hour, n, after[hour]) for hour, n in before.items()], "hour bigint, files_before bigint, files_after bigint")
+    files = spark.createDataFrame([(hour, n, after[hour]) for hour, n in before.items()],
+                                  "hour bigint, files_before bigint, files_after bigint")
     counts = table.read("reads").groupBy("hour", F.col("date").alias("event_date")).agg(F.countDistinct("read_id").alias("reads"))
     return counts.join(F.broadcast(files), "hour").select("event_date", "reads", "files_before", "files_after")

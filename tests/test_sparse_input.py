@@ -2,16 +2,18 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from frames import same, spark_rows
 from streamlake import schemas, session
 from streamlake.operators import decode, retention, transactions
-from streamlake.plans import traffic
+from streamlake.plans import landing, ledger, traffic
 from streamlake.sources import lake
 from streamlake.sources.tables import read_table
 from streamlake.streaming.incremental import IncrementalTraffic, unchanging
+from streamlake.streaming.plate_state import plate_speeds_stream
 
 START = datetime(2024, 5, 1, 12)
 RECORD = '{{"camera_id": "{}", "event_time": "{}Z", "plate_text": "{}", "confidence": 0.9, "note": "{}"}}'
@@ -113,3 +115,11 @@ def test_two_half_day_runs_equal_one(spark, sf_tiny, scratch_dir):
         assert same(spark_rows(getattr(twice, name)), spark_rows(getattr(whole, name).select(*getattr(twice, name).columns))), name
     published = twice.alert_topic.read(spark)
     assert published.count() == published.distinct().count() >= twice.alerts.count()
+
+
+@pytest.mark.parametrize("query", [
+    plate_speeds_stream, landing.lake_compaction, ledger.tx_ancestor_packages, ledger.tx_spendable_coins])
+def test_empty_tables_give_no_rows(spark, sf_tiny, scratch_dir, query):
+    for name in ("camera_reads", "camera_registry", "tx_fee_messages"):
+        pq.write_table(pq.read_table(f"{sf_tiny}/{name}.parquet").slice(0, 0), f"{scratch_dir}/{name}.parquet")
+    assert query(spark, scratch_dir).count() == 0
