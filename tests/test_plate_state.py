@@ -45,3 +45,19 @@ def test_query_gives_the_final_speeds(spark, odd_dir):
     got, want = (sorted(tuple(r) for r in q(spark, odd_dir).where(F.col("event_time") < final).collect())
                  for q in (plate_state.plate_speeds_stream, traffic.stateful_speed))
     assert got == want and want
+
+
+def test_plates_share_the_calls_for_their_state(spark, scratch_dir, request, monkeypatch):
+    monkeypatch.setattr(plate_state, "GROUPS", 4, raising=False)
+    usual = spark.conf.get(plate_state.STORE)
+    request.addfinalizer(lambda: spark.conf.set(plate_state.STORE, usual))
+    spark.conf.set(plate_state.STORE, plate_state.ROCKSDB)
+    reads = spark.range(200).selectExpr("id AS read_id", "concat('P', id) AS plate_text", "'cam' AS camera_id", "timestamp_seconds(1000 + id) AS event_time",
+                                        "40D AS latitude", "-74D AS longitude", "'seg' AS road_segment_id")
+    reads.write.parquet(f"{scratch_dir}/reads")
+    pairs = plate_state.previous_sightings(spark.readStream.schema(reads.schema).parquet(f"{scratch_dir}/reads"))
+    query = (pairs.writeStream.format("parquet").option("path", f"{scratch_dir}/pairs").option("checkpointLocation", f"{scratch_dir}/c")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) < 50
+    assert spark.read.parquet(f"{scratch_dir}/pairs").count() == 169        # those up to 31 seconds before the newest
