@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +11,43 @@ from pyspark.sql import functions as F
 from streamlake import session
 from streamlake.plans.traffic import camera_reads
 from streamlake.schemas import CAMERA_READS
-from streamlake.sources.snapshots import Snapshots, Table, hour_of
+from streamlake.sources.snapshots import BATCH, Snapshots, Table, hour_of
 
 READS = Table(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CAMERA_READS), time="event_time", part_hours=24)
 
 
+# Hours whose files are written at the same time.
+WRITERS = 8
+
+
 def raw_reads(spark: SparkSession, root: str) -> Snapshots:
     """The table of raw reads by UTC event date; only compaction merges its files."""
     return Snapshots(spark, root, {"reads": READS}, merge_at=sys.maxsize)
 
 
 def land_hourly(spark: SparkSession, reads: DataFrame, root: str, work: str) -> None:
-    """Add distinct reads in the order of their arrival, one write per hour that holds any."""
+    """Add distinct reads in the order of their arrival, one write per hour that holds any.
+
+    An hour's write is too small to keep a cluster busy, so the files of several hours are
+    written at once. They are committed one hour after the other.
+    """
     arrivals = reads.withColumn("arrived", hour_of("arrival_time"))
     arrivals.repartition("arrived").write.partitionBy("arrived").parquet(f"{work}/arrivals")
     arrivals = spark.read.schema(arrivals.schema).parquet(f"{work}/arrivals")
-    for hour, in arrivals.select("arrived").distinct().orderBy("arrived").collect():
-        table = raw_reads(spark, root)
-        table.begin_next()
-        table.add("reads", arrivals.where(F.col("arrived") == hour))
-        table.commit()
+    hours = [hour for hour, in arrivals.select("arrived").distinct().orderBy("arrived").collect()]
+    table = raw_reads(spark, root)
+    table.begin_next()
+    first = table.batch_id
+
+    def write(number: int) -> list[str]:
+        rows = arrivals.where(F.col("arrived") == hours[number])
+        return table.write("reads", rows.withColumn(BATCH, F.lit(first + number).cast("bigint")))
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        for files in pool.map(write, range(len(hours))):
+            table.begin_next()
+            table.enlist("reads", files)
+            table.commit()
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

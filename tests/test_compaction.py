@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from streamlake.plans import landing
-from streamlake.plans.traffic import lake_camera_events
+from streamlake.plans.traffic import camera_reads, lake_camera_events
 from streamlake.sources.snapshots import Snapshots, Table
 
 
@@ -49,3 +49,16 @@ def test_stopped_repeated_and_later_compaction(spark, scratch_dir, monkeypatch):
     add(5000, 5010)
     opened().compact("events")
     assert set(opened().files("events").values()) == {1} and ids() == list(range(5010))
+
+
+def test_hourly_writes_go_on_from_the_list_they_wrote(spark, scratch_dir, odd_dir, monkeypatch):
+    opened, newest = [], Snapshots.open_newest
+    monkeypatch.setattr(Snapshots, "open_newest", lambda self: opened.append(self) or newest(self))
+    reads = camera_reads(spark, odd_dir)
+    landing.land_hourly(spark, reads, f"{scratch_dir}/reads", scratch_dir)
+    hours = reads.selectExpr("date_trunc('hour', arrival_time)").distinct().count()
+    assert len(opened) <= 2 < hours
+    stored = landing.raw_reads(spark, f"{scratch_dir}/reads").read("reads")
+    assert stored.select("batch_id").distinct().count() == hours and stored.count() == reads.count()
+    order = stored.groupBy("batch_id").agg({"arrival_time": "min"}).orderBy("batch_id").collect()
+    assert [r[1] for r in order] == sorted(r[1] for r in order)
