@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlake import session
 from streamlake.functions import geo
 from streamlake.functions.timecols import bucket
 from streamlake.operators import lateness, registry as reg, routing, sightings, windows
-from streamlake.operators.ordering import positions, previous_row, running_last
+from streamlake.operators.ordering import positions, previous_among, previous_row, running_last
 from streamlake.plans.traffic import inputs, snapshot_stages
-from streamlake.sources.tables import distinct_reads
 
 NEARBY_SECONDS = 600
 
@@ -83,15 +82,25 @@ FIRST, RESTATED = "f", "r"
 def restated_alerts(reads: DataFrame, registry: DataFrame) -> DataFrame:
     """Windows that alert without late reads, with them, or both, with the figures of both runs.
 
-    Both runs share every scan and shuffle. They are told apart by a letter before the
-    plate, and later before the segment, so that neither run's reads meet the other's.
+    Most reads are in both runs, so a read moves through the shuffles once, marked with the
+    runs that keep it, and is paired in each of them. One shuffle by plate and hour serves
+    deduplication and pairing. Only the speeds are told apart by a letter before their segment.
     """
-    marked = lateness.with_watermark(distinct_reads(reads))
-    runs = F.when(lateness.is_late(marked), F.array(F.lit(RESTATED))).otherwise(F.array(F.lit(FIRST), F.lit(RESTATED)))
-    admitted = routing.confident(marked).where("plate_text IS NOT NULL").withColumn("run", F.explode(runs))
-    kept = routing.tumbling_dedup(admitted.withColumn("plate_text", F.concat("run", "plate_text")))
-    speeds = sightings.plausible(sightings.speeds(sightings.previous_sighting(reg.lookup(kept, registry))))
-    slow = windows.slow_counts(speeds.withColumn("road_segment_id", F.concat(F.substring("plate_text", 1, 1), "road_segment_id")))
+    marked = lateness.with_watermark(reads, copies=True)
+    placed = (routing.confident(marked).where("plate_text IS NOT NULL")
+              .select("read_id", "camera_id", "plate_text", "event_time", (~lateness.is_late(marked)).alias("on_time"),
+                      bucket(F.col("event_time"), 3600).alias("hour")).repartition("plate_text", "hour"))
+    group = (Window.partitionBy("plate_text", "hour", "camera_id", bucket(F.col("event_time"), routing.DEDUP_SECONDS))
+             .orderBy("event_time", "read_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    kept = placed.withColumns({FIRST: F.col("on_time") & (F.count_if("on_time").over(group) == 1),
+                               RESTATED: F.count("*").over(group) == 1}).where(F.col(FIRST) | F.col(RESTATED))
+    previous = previous_among(reg.lookup(kept, registry), ["plate_text"], ["event_time", "read_id"], sightings.PREVIOUS,
+                              F.col("hour"), {f"before_{run}": F.col(run) for run in (FIRST, RESTATED)})
+    runs = F.array(*[F.when(F.col(run), F.struct(F.lit(run).alias("run"), F.col(f"before_{run}").alias("before"))) for run in (FIRST, RESTATED)])
+    pairs = previous.withColumn("in", F.explode(F.array_compact(runs))).select(
+        "read_id", "plate_text", "camera_id", "event_time", *reg.LOCATION[:2], F.concat("in.run", "road_segment_id").alias("road_segment_id"),
+        *[F.col(f"in.before.{c}").alias(f"prev_{c}") for c in sightings.PREVIOUS])
+    slow = windows.slow_counts(sightings.plausible(sightings.speeds(pairs)))
 
     def of(run: str, value: str) -> F.Column:
         return F.max(F.when(F.col("road_segment_id").startswith(run), F.col(value)))

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import diff, rows, same, spark_rows
 from streamlake.operators import lateness, registry as reg, routing, sightings, windows
+from streamlake.operators.ordering import previous_among
 from streamlake.plans import plates, traffic
 
 
@@ -78,3 +80,18 @@ def test_restated_alerts_equal_two_separate_runs(spark, sf_small):
     got = spark_rows(plates.late_read_restatement(spark, sf_small))
     assert same(got, want), diff(got, want)
     assert len({r[2] for r in want}) > 1
+
+
+def test_both_runs_share_one_shuffle_of_the_reads_by_plate(spark, sf_tiny):
+    plan = plates.late_read_restatement(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    by_plate = [line for line in plan.splitlines() if "Exchange hashpartitioning(plate_text" in line]
+    assert by_plate and not any("camera_id" in line for line in by_plate)
+
+
+def test_previous_rows_among_overlapping_sets(spark):
+    made_up = [("P", at, at % 3 != 0, at % 4 != 1) for at in (0, 1, 2, 3, 5, 8, 9, 21, 22, 40, 41, 65)]
+    df = spark.createDataFrame(made_up, "plate string, at int, a boolean, b boolean")
+    got = previous_among(df, ["plate"], ["at"], ["at"], F.floor(F.col("at") / 10), {"before_a": F.col("a"), "before_b": F.col("b")})
+    for r in got.collect():
+        for held, name in ((2, "before_a"), (3, "before_b")):
+            assert r[name]["at"] == max((m[1] for m in made_up if m[1] < r["at"] and m[held]), default=None)

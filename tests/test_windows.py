@@ -20,3 +20,12 @@ def test_windows_unfold_after_the_join_and_are_never_broadcast(spark):
             want[plate, at, begin] = sum(inside) / len(inside), mph < 0.8 * sum(inside) / len(inside)
     assert found == want and len({slow for _, slow in want.values()}) == 2
     assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_neighbouring_steps_are_summed_together_before_windows_are_shuffled(spark):
+    speeds = spark.range(300).selectExpr("'s' AS road_segment_id", "double(id) AS speed_mph", "timestamp_seconds(id * 60) AS event_time")
+    stats = windows.window_stats(speeds)
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan.split("Generate explode")[1]
+    found = {r.window_start.timestamp() // 60: (r.speeds, r.speed_sum) for r in stats.collect()}
+    assert found == {w: (len(held), sum(held)) for w in range(-59, 300) if (held := range(max(w, 0), min(w + 60, 300)))}
