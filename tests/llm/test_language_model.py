@@ -81,3 +81,12 @@ def test_rows_without_or_with_equal_ids_stay_apart(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "c"), (7, "a"), (7, "a"), (8, "a b c d")], "doc_id long, text string")
     rows = language_model.score(spark, docs, F.lit(True)).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 2), (0, 3), (7, 2), (7, 2), (8, 5)]
+
+
+def test_little_is_left_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "job_dir", lambda *_: str(tmp_path))
+    rng = random.Random(5)
+    texts = [" ".join(f"word{int(3000 * rng.random() ** 3)}" for _ in range(400)) for _ in range(500)]      # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(language_model.score(spark, docs, F.col("doc_id") % 7 != 2).collect()) == len(texts)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
